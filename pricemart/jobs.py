@@ -10,8 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricemart.operators import gold, silver, views
-from pricemart.sources import tables
+from pyspark.sql import functions as F
+
+from pricemart.operators import analyses, audits, gold, sales, silver, views
+from pricemart.plans import bronze, layers
+from pricemart.schemas import SCOPE
+from pricemart.session import new_work_dir
+from pricemart.sources import rawfiles, tables
 
 
 # ---------------------------------------------------------------------------
@@ -131,3 +136,308 @@ def limited_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_scope_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scopes per ingest with their sales and whether a current view shows them."""
     return views.ingest_scope_coverage(month_view_rows(spark, data_dir))
+
+
+
+# ---------------------------------------------------------------------------
+# Writing layers
+# ---------------------------------------------------------------------------
+
+def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly count and price-per-m² quartiles per commune and type, every scope.
+
+    Writes the gold table (per year and department, each ingest apart), replacing
+    every processed scope, and returns the stored rows.
+    """
+    database = layers.new_warehouse(spark, "gold")
+    table = layers.gold_table(database)
+    layers.build_gold(spark, silver_rows(spark, data_dir), table)
+    return layers.read_gold(spark, table)
+
+
+SCOPE_INGEST = "2026-01-05T020000Z"
+SCOPE_DEP = "40"
+SCOPE_YEAR = 2024
+
+
+def scope_gold(spark: SparkSession, data_dir: str, ingest_id: str = SCOPE_INGEST, dep: str = SCOPE_DEP, year: int = SCOPE_YEAR) -> DataFrame:
+    """The gold rows of one requested scope, as the per-scope command builds them.
+
+    The scope's gold directory is replaced even when the result is empty.
+    """
+    lines = tables.sale_lines(spark, data_dir).where(
+        (F.col("ingest_id") == ingest_id) & (F.col("file_year") == year) & (F.col("code_departement") == dep)
+    )
+    scope_silver = silver.to_silver(lines).where(layers.scope_filter(ingest_id, dep, year))
+    requested = spark.createDataFrame([(ingest_id, dep, year)], "ingest_id string, dep string, annee int")
+    database = layers.new_warehouse(spark, "scope_gold")
+    table = layers.gold_table(database)
+    layers.build_gold(spark, scope_silver, table, scopes=requested)
+    return layers.read_gold(spark, table)
+
+
+def gold_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every scope's gold rows into the serving table and return the table."""
+    database = layers.new_warehouse(spark, "serving")
+    gold_t = layers.gold_table(database)
+    serving_t = layers.serving_table(database)
+    layers.build_gold(spark, silver_rows(spark, data_dir), gold_t)
+    layers.load_serving(spark, layers.read_gold(spark, gold_t), serving_t)
+    return layers.read_serving(spark, serving_t)
+
+
+def validate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serving rows per department and year after loading every scope, sorted."""
+    return views.validate_counts(gold_to_serving(spark, data_dir))
+
+
+RELOAD_INGEST = "2025-07-07T031500Z"
+RELOAD_DEP = "40"
+RELOAD_YEAR = 2024
+
+
+def serving_reload_scope(
+    spark: SparkSession, data_dir: str, ingest_id: str = RELOAD_INGEST, dep: str = RELOAD_DEP, year: int = RELOAD_YEAR
+) -> DataFrame:
+    """Reload one scope of the serving table from gold, twice, and return the table."""
+    database = layers.new_warehouse(spark, "reload")
+    gold_t = layers.gold_table(database)
+    serving_t = layers.serving_table(database)
+    layers.build_gold(spark, silver_rows(spark, data_dir), gold_t)
+    layers.load_serving(spark, layers.read_gold(spark, gold_t), serving_t)
+    requested = spark.createDataFrame([(ingest_id, dep, year)], "ingest_id string, dep string, annee int")
+    for _ in range(2):
+        scope_rows = layers.read_gold(spark, gold_t).where(layers.scope_filter(ingest_id, dep, year))
+        layers.load_serving(spark, scope_rows, serving_t, scopes=requested)
+    return layers.read_serving(spark, serving_t)
+
+
+def silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every silver row twice in append mode; the table holds each row twice."""
+    database = layers.new_warehouse(spark, "silver_append")
+    table = layers.silver_table(database)
+    rows = silver_rows(spark, data_dir)
+    layers.load_silver(spark, table, rows, mode="append")
+    layers.load_silver(spark, table, rows, mode="append")
+    return layers.read_silver(spark, table)
+
+
+def silver_overwrite_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all silver rows, then department 40 again and an empty input, both in
+    overwrite-partitions mode; the table ends equal to a single load."""
+    database = layers.new_warehouse(spark, "silver_overwrite")
+    table = layers.silver_table(database)
+    rows = silver_rows(spark, data_dir)
+    layers.load_silver(spark, table, rows, mode="append")
+    layers.load_silver(spark, table, rows.where(F.col("dep") == "40"), mode="overwrite_partitions")
+    layers.load_silver(spark, table, rows.where(F.lit(False)), mode="overwrite_partitions")
+    return layers.read_silver(spark, table)
+
+
+def gold_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows left per scope after each cleaning step from silver to gold."""
+    s = silver_rows(spark, data_dir)
+    return gold.filter_funnel(s, gold.silver_to_gold_rows(s))
+
+
+# ---------------------------------------------------------------------------
+# Analyses
+# ---------------------------------------------------------------------------
+
+def _current_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_month_rows(spark, data_dir)
+
+
+def _trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.price_trend(current_month_rows(spark, data_dir))
+
+
+def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale-weighted median of commune monthly medians per department, type and month."""
+    return _trend(spark, data_dir)
+
+
+def sales_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid sales per department and month, each scope under its latest ingest."""
+    return analyses.sales_volume(current_month_rows(spark, data_dir))
+
+
+def top_price_communes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most expensive communes per year and property type."""
+    year_rows = views.view_year_latest_per_scope(views.view_year(month_view_rows(spark, data_dir)))
+    return analyses.top_price_communes(year_rows)
+
+
+def slice_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly rows matching each saved dashboard filter."""
+    return analyses.slice_market(current_month_rows(spark, data_dir), tables.market_slices(spark, data_dir))
+
+
+def commune_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-on-year change of each commune's yearly median per property type."""
+    year_rows = views.view_year_latest_per_scope(views.view_year(month_view_rows(spark, data_dir)))
+    return analyses.commune_growth(year_rows)
+
+
+def department_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted median and sales per department, year and type, ranked."""
+    return analyses.department_comparison(current_month_rows(spark, data_dir))
+
+
+def monthly_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months whose department trend moves by 10% or more from the previous month."""
+    return analyses.monthly_spikes(_trend(spark, data_dir))
+
+
+def region_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted median and sales per region, year and type."""
+    return analyses.region_comparison(current_month_rows(spark, data_dir), tables.communes(spark, data_dir))
+
+
+def rolling_year_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing twelve-month weighted median per department and type."""
+    return analyses.rolling_year_median(current_month_rows(spark, data_dir))
+
+
+def property_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each property type in a department's yearly sales."""
+    return analyses.property_type_mix(current_month_rows(spark, data_dir))
+
+
+def trend_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous monthly trend with the last median carried over empty months."""
+    return analyses.trend_gap_fill(_trend(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Audits of lines and runs
+# ---------------------------------------------------------------------------
+
+def ingest_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per fetched file and lines kept per department."""
+    return audits.ingest_row_counts(tables.sale_lines(spark, data_dir))
+
+
+def filter_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of departments 40, 2A and 1, compared after stripping white space."""
+    return audits.filter_department(tables.sale_lines(spark, data_dir))
+
+
+def duplicate_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeats and repeated sales per fetched file."""
+    return audits.duplicate_lines_report(tables.sale_lines(spark, data_dir))
+
+
+def late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines published in another year's file than their sale year."""
+    return audits.late_sales(tables.sale_lines(spark, data_dir))
+
+
+def line_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and malformed values per fetched file."""
+    return audits.line_quality_profile(tables.sale_lines(spark, data_dir))
+
+
+def commune_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commune name spellings against the municipality reference."""
+    return audits.commune_name_variants(tables.sale_lines(spark, data_dir), tables.communes(spark, data_dir))
+
+
+def department_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Department codes as written, stripped, and known to the reference."""
+    return audits.department_code_audit(tables.sale_lines(spark, data_dir), tables.communes(spark, data_dir))
+
+
+def approx_distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct sales per department and file year."""
+    return audits.approx_distinct_sales(tables.sale_lines(spark, data_dir))
+
+
+def ingest_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales added, removed or changed between consecutive ingests."""
+    return audits.ingest_diff(tables.sale_lines(spark, data_dir))
+
+
+def ingest_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, restarts, dry runs and fetched lines per ingest id."""
+    return audits.ingest_run_status(tables.ingest_runs(spark, data_dir), tables.sale_lines(spark, data_dir))
+
+
+def requested_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scopes the requested ingest runs cover."""
+    return audits.requested_scopes(tables.ingest_runs(spark, data_dir), tables.sale_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Downloaded files
+# ---------------------------------------------------------------------------
+
+def file_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and SHA-256 of every stored downloaded file."""
+    return rawfiles.file_checksum(tables.raw_files(spark, data_dir))
+
+
+def raw_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CSV record of every usable downloaded file."""
+    return rawfiles.raw_csv_records(tables.raw_files(spark, data_dir))
+
+
+def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable, empty, header-only or department-less: every downloaded file."""
+    return rawfiles.raw_file_audit(tables.raw_files(spark, data_dir))
+
+
+MANIFEST_RESULT_COLUMNS = [
+    "file_id",
+    "ingest_id",
+    "year",
+    "dep",
+    "url",
+    "raw_size_bytes",
+    "raw_sha256",
+    "total_rows_scanned",
+    "kept_rows",
+]
+
+
+def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split every downloaded file by department into bronze files; return the manifests."""
+    root = new_work_dir(spark, "bronze")
+    manifests, _ = bronze.raw_to_bronze(spark, tables.raw_files(spark, data_dir), root)
+    return manifests.select(*MANIFEST_RESULT_COLUMNS)
+
+
+def bronze_manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write bronze from every downloaded file, re-read it and check it against its manifests."""
+    root = new_work_dir(spark, "bronze_check")
+    manifests, _ = bronze.raw_to_bronze(spark, tables.raw_files(spark, data_dir), root)
+    return bronze.manifest_check(spark, root, manifests)
+
+
+# ---------------------------------------------------------------------------
+# Sale-level analyses
+# ---------------------------------------------------------------------------
+
+def approx_department_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale-level price-per-m² quartiles per department, year and type (within 1% of rank)."""
+    return sales.approx_department_quartiles(valid_rows(spark, data_dir))
+
+
+def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid sales per 250-euro price-per-m² bucket, department, year and type."""
+    return sales.price_histogram(valid_rows(spark, data_dir))
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales far outside their commune, year and type group's interquartile fences."""
+    return sales.price_outliers(dedup_rows(spark, data_dir))
+
+
+def stratified_sale_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded one-percent sample of valid sales in every department and year."""
+    return sales.stratified_sale_sample(valid_rows(spark, data_dir))
+
+
+def repeat_parcel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive sales of each cadastral parcel with their price ratio."""
+    return sales.repeat_parcel_sales(tables.sale_lines(spark, data_dir))

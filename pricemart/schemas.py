@@ -67,8 +67,8 @@ GOLD_SCHEMA = StructType(
     ]
 )
 GOLD_COLUMNS = [f.name for f in GOLD_SCHEMA.fields]
-# Gold is stored per year and department, each ingest in its own sub-partition.
-GOLD_PARTITIONS = ("annee", "dep", "ingest_id")
+# Gold is stored per year and department; the ingest id is a column.
+GOLD_PARTITIONS = ("annee", "dep")
 
 SERVING_SCHEMA = StructType(
     [
@@ -86,9 +86,8 @@ SERVING_SCHEMA = StructType(
     ]
 )
 SERVING_COLUMNS = [f.name for f in SERVING_SCHEMA.fields]
-# Serving is partitioned by year and month; scope columns below them make a
-# scope replacement a plain partition overwrite.
-SERVING_PARTITIONS = ("annee", "mois", "dep", "ingest_id")
+# Serving is partitioned by year and month, sorted by commune code and type.
+SERVING_PARTITIONS = ("annee", "mois")
 SERVING_SORT = ("code_commune", "type_local")
 
 MONTH_VIEW_COLUMNS = [
