@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemart.operators import analyses, audits, gold, sales, silver, views
-from pricemart.plans import bronze, layers
+from pricemart.plans import bronze, layers, runs
 from pricemart.schemas import SCOPE
 from pricemart.session import new_work_dir
 from pricemart.sources import rawfiles, tables
@@ -441,3 +441,69 @@ def stratified_sale_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_parcel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive sales of each cadastral parcel with their price ratio."""
     return sales.repeat_parcel_sales(tables.sale_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Runs, refreshes and schema changes
+# ---------------------------------------------------------------------------
+
+def apply_ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every requested ingest run end to end; return the final serving table."""
+    result = runs.apply_runs(spark, tables.ingest_runs(spark, data_dir), tables.sale_lines(spark, data_dir))
+    return result.serving
+
+
+def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build gold without the newest ingest, then refresh only that ingest's scopes.
+
+    The gold table ends equal to a full rebuild over all lines.
+    """
+    lines = tables.sale_lines(spark, data_dir)
+    newest = lines.agg(F.max("ingest_id")).first()[0]
+    database = layers.new_warehouse(spark, "refresh")
+    table = layers.gold_table(database)
+    if newest is not None:
+        layers.build_gold(spark, silver.to_silver(lines.where(F.col("ingest_id") != newest)), table)
+        runs.incremental_refresh(spark, lines, table, newest)
+    else:
+        table.ensure(spark)
+    return layers.read_gold(spark, table)
+
+
+LEGACY_SILVER_COLUMNS = [
+    "date_mutation",
+    "valeur_fonciere",
+    "code_commune",
+    "type_local",
+    "surface_reelle_bati",
+    "dep",
+    "annee",
+]
+
+
+def schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a silver table of an older layout up to date, then keep loading it.
+
+    The older layout lacks ``ingest_id`` and ``nom_commune``. Rows of the
+    oldest ingest are loaded in that layout; both columns are then added (the
+    call is made twice: the second changes nothing), and the newest ingest's
+    rows are loaded with every column. Older rows read NULL in the new columns.
+    """
+    from pyspark.sql.types import StructType
+
+    from pricemart.plans.tables import ScopedTable
+    from pricemart.schemas import SILVER_SCHEMA
+
+    lines = tables.sale_lines(spark, data_dir)
+    bounds = lines.agg(F.min("ingest_id").alias("first"), F.max("ingest_id").alias("last")).first()
+    database = layers.new_warehouse(spark, "evolve")
+    legacy_schema = StructType([SILVER_SCHEMA[c] for c in LEGACY_SILVER_COLUMNS])
+    table = ScopedTable(f"`{database}`.`silver`", legacy_schema, ("dep", "annee"), scope=("dep", "annee"))
+    table.ensure(spark)
+    rows = silver.to_silver(lines)
+    table.append(spark, rows.where(F.col("ingest_id") == bounds["first"]).select(*LEGACY_SILVER_COLUMNS))
+    for _ in range(2):
+        for column, data_type in (("ingest_id", "string"), ("nom_commune", "string")):
+            table.ensure_column(spark, column, data_type)
+    table.append(spark, rows.where(F.col("ingest_id") == bounds["last"]))
+    return layers.read_silver(spark, table)

@@ -475,6 +475,27 @@ SELECT ingest_id, dep, annee, count(*) AS n_requests, max(requested_at) AS last_
        arg_max(silver_mode, requested_at) AS silver_mode
 FROM req GROUP BY ALL"""
 
+APPLY_INGEST_RUNS = _with(*_BASE, _MONTHLY) + f""",
+live AS (
+    SELECT ingest_id, list_distinct(departments) AS departments, unnest(list_distinct(years)) AS annee
+    FROM ingest_runs WHERE NOT dry_run
+),
+present AS (
+    SELECT DISTINCT ingest_id, file_year AS annee, {_STRIP.format(c='code_departement')} AS dep FROM dvf_lines
+),
+req AS (
+    SELECT ingest_id, unnest(departments) AS dep, annee FROM live WHERE departments IS NOT NULL
+    UNION
+    SELECT l.ingest_id, p.dep, l.annee
+    FROM live l JOIN present p ON l.ingest_id = p.ingest_id AND l.annee = p.annee
+    WHERE l.departments IS NULL AND p.dep IS NOT NULL AND p.dep <> ''
+)
+SELECT coalesce(code_commune, '') AS code_commune, coalesce(nom_commune, '') AS nom_commune, m.annee, mois,
+       coalesce(type_local, '') AS type_local, nb_ventes, prix_m2_median, prix_m2_p25, prix_m2_p75, m.ingest_id, m.dep
+FROM monthly m JOIN req r ON m.ingest_id = r.ingest_id AND m.dep = r.dep AND m.annee = r.annee"""
+
+INCREMENTAL_GOLD_REFRESH = MONTHLY_PRICE_QUARTILES_EXACT
+
 FILE_CHECKSUM = """
 SELECT file_id, CAST(octet_length(content) AS BIGINT) AS size_bytes, sha256(content) AS sha256 FROM raw_files"""
 
@@ -526,6 +547,8 @@ _ALL = {
     "ingest_run_status": INGEST_RUN_STATUS,
     "requested_scopes": REQUESTED_SCOPES,
     "file_checksum": FILE_CHECKSUM,
+    "apply_ingest_runs": APPLY_INGEST_RUNS,
+    "incremental_gold_refresh": INCREMENTAL_GOLD_REFRESH,
 }
 
 
