@@ -507,3 +507,68 @@ def schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
             table.ensure_column(spark, column, data_type)
     table.append(spark, rows.where(F.col("ingest_id") == bounds["last"]))
     return layers.read_silver(spark, table)
+
+
+# ---------------------------------------------------------------------------
+# Streaming
+# ---------------------------------------------------------------------------
+
+def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pricemart.streaming import jobs as streams
+
+    schema = tables.sale_lines(spark, data_dir).schema
+    return streams.file_stream(spark, data_dir, schema, pattern=f"{tables.SALE_LINES}.parquet")
+
+
+def streaming_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the sale lines, pass each file line on once, and return the sink's rows."""
+    from pricemart.streaming import jobs as streams
+
+    root = new_work_dir(spark, "stream_dedup")
+    sink = f"{root}/lines"
+    streams.start_line_dedup(_line_stream(spark, data_dir), sink, f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema(tables.sale_lines(spark, data_dir).select(*streams.LINE_COLUMNS).schema).parquet(sink)
+
+
+def streaming_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the sale lines and keep running valid-sale counts per scope and month."""
+    from pricemart.streaming import jobs as streams
+
+    root = new_work_dir(spark, "stream_counts")
+    streams.start_monthly_counts(_line_stream(spark, data_dir), f"{root}/counts", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/counts/latest").select("ingest_id", "dep", "annee", "mois", "nb_ventes")
+
+
+def streaming_monthly_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the sale lines and keep the exact monthly statistics current in gold."""
+    from pricemart.streaming import jobs as streams
+
+    database = layers.new_warehouse(spark, "stream_gold")
+    table = layers.gold_table(database)
+    table.ensure(spark)
+    root = new_work_dir(spark, "stream_gold_state")
+    streams.start_monthly_gold(
+        _line_stream(spark, data_dir), f"{root}/accumulated", table, f"{root}/checkpoint"
+    ).awaitTermination()
+    return layers.read_gold(spark, table)
+
+
+def streaming_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the downloaded files into bronze and manifests, once per file."""
+    from pricemart.streaming import jobs as streams
+
+    root = new_work_dir(spark, "stream_bronze")
+    schema = tables.raw_files(spark, data_dir).schema
+    stream = streams.file_stream(spark, data_dir, schema, pattern=f"{tables.RAW_FILES}.parquet")
+    streams.start_file_ingest(stream, f"{root}/bronze", f"{root}/checkpoint").awaitTermination()
+    manifests, _ = streams.read_stream_manifests(spark, f"{root}/bronze")
+    return manifests.select(*MANIFEST_RESULT_COLUMNS)
+
+
+def streaming_watermarked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the sale lines and emit each department's monthly count once its month closes."""
+    from pricemart.streaming import jobs as streams
+
+    root = new_work_dir(spark, "stream_watermark")
+    streams.start_watermarked_counts(_line_stream(spark, data_dir), f"{root}/counts", f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema("dep string, mois_date date, nb_ventes bigint").parquet(f"{root}/counts")

@@ -496,6 +496,16 @@ FROM monthly m JOIN req r ON m.ingest_id = r.ingest_id AND m.dep = r.dep AND m.a
 
 INCREMENTAL_GOLD_REFRESH = MONTHLY_PRICE_QUARTILES_EXACT
 
+STREAMING_LINE_DEDUP = """
+SELECT DISTINCT id_mutation, ingest_id, file_year, line_no, date_mutation, valeur_fonciere, code_commune,
+       nom_commune, code_departement, type_local, surface_reelle_bati
+FROM dvf_lines"""
+
+STREAMING_MONTHLY_COUNTS = _with(*_BASE) + """
+SELECT ingest_id, dep, annee, mois, count(*) AS nb_ventes FROM valid GROUP BY ALL"""
+
+STREAMING_MONTHLY_GOLD = MONTHLY_PRICE_QUARTILES_EXACT
+
 FILE_CHECKSUM = """
 SELECT file_id, CAST(octet_length(content) AS BIGINT) AS size_bytes, sha256(content) AS sha256 FROM raw_files"""
 
@@ -549,6 +559,9 @@ _ALL = {
     "file_checksum": FILE_CHECKSUM,
     "apply_ingest_runs": APPLY_INGEST_RUNS,
     "incremental_gold_refresh": INCREMENTAL_GOLD_REFRESH,
+    "streaming_line_dedup": STREAMING_LINE_DEDUP,
+    "streaming_monthly_counts": STREAMING_MONTHLY_COUNTS,
+    "streaming_monthly_gold": STREAMING_MONTHLY_GOLD,
 }
 
 
