@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from pricemart.operators import analyses, audits, gold, sales, silver, views
+from pricemart.operators import analyses, audits, gold, models, sales, silver, views
 from pricemart.plans import bronze, layers, runs
 from pricemart.schemas import SCOPE
 from pricemart.session import new_work_dir
@@ -572,3 +572,48 @@ def streaming_watermarked_counts(spark: SparkSession, data_dir: str) -> DataFram
     root = new_work_dir(spark, "stream_watermark")
     streams.start_watermarked_counts(_line_stream(spark, data_dir), f"{root}/counts", f"{root}/checkpoint").awaitTermination()
     return spark.read.schema("dep string, mois_date date, nb_ventes bigint").parquet(f"{root}/counts")
+
+
+# ---------------------------------------------------------------------------
+# Models
+# ---------------------------------------------------------------------------
+
+def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly repeat-sales price index per department (base year = 100)."""
+    return models.repeat_sales_index(models.parcel_sale_pairs(tables.sale_lines(spark, data_dir)))
+
+
+def hedonic_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted price per m² of every valid sale from its type, size, rooms, land, commune and month."""
+    scored, _ = models.hedonic_price_model(models.hedonic_sales(tables.sale_lines(spark, data_dir)))
+    return scored
+
+
+def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve-month forecast of each department's monthly median price per m²."""
+    series = models.department_monthly_medians(current_month_rows(spark, data_dir))
+    return models.price_forecast(series)
+
+
+def commune_price_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market segment of each commune by price level, growth and volume."""
+    year_rows = views.view_year_latest_per_scope(views.view_year(month_view_rows(spark, data_dir)))
+    return models.commune_price_clusters(year_rows, tables.communes(spark, data_dir))
+
+
+def commune_price_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly commune medians smoothed towards nearby communes, thin communes most."""
+    from pricemart.functions.quantiles import weighted_quantiles
+
+    lines = tables.sale_lines(spark, data_dir)
+    yearly = weighted_quantiles(
+        current_month_rows(spark, data_dir),
+        ["code_commune", "annee"],
+        "prix_m2_median",
+        "nb_ventes",
+        probs=(0.5,),
+        names=["prix_m2_median_year"],
+        total_name="nb_ventes_year",
+    )
+    edges = models.neighbour_edges(models.commune_centroids(lines)).checkpoint(eager=True)
+    return models.commune_price_smoothing(yearly, edges)
