@@ -72,7 +72,9 @@ def nearest_rank_quantiles(
 
     NULL keys form their own groups; NULL values are ignored. Returns one row
     per group with the keys, the group size (``count_name``, when given) and one
-    column per probability, named by ``names``.
+    column per probability, named by ``names``. The sketch works in doubles, so
+    values must be exactly representable as doubles (any double, or integers
+    below 2**53).
 
     Groups of at most ``direct_limit`` rows (default ``accuracy // 4``) are
     answered by the sketch itself: Spark's GK summary keeps every value while

@@ -506,6 +506,63 @@ SELECT ingest_id, dep, annee, mois, count(*) AS nb_ventes FROM valid GROUP BY AL
 
 STREAMING_MONTHLY_GOLD = MONTHLY_PRICE_QUARTILES_EXACT
 
+# Columns that make up a sale line's content: everything but the ingest id and line number.
+_LINE_CONTENT_COLUMNS = (
+    "id_mutation", "file_year", "date_mutation", "numero_disposition", "nature_mutation", "valeur_fonciere",
+    "adresse_numero", "adresse_nom_voie", "code_postal", "code_commune", "nom_commune", "code_departement",
+    "id_parcelle", "code_type_local", "type_local", "surface_reelle_bati", "nombre_pieces_principales",
+    "surface_terrain", "longitude", "latitude",
+)
+_ROW_TEXT = "CAST(to_json(struct_pack(" + ", ".join(f"{c} := {c}" for c in _LINE_CONTENT_COLUMNS) + ")) AS VARCHAR)"
+
+INGEST_DIFF = f"""
+WITH ids AS (
+    SELECT ingest_id AS prev_ingest, lead(ingest_id) OVER (ORDER BY ingest_id) AS next_ingest
+    FROM (SELECT DISTINCT ingest_id FROM dvf_lines)
+),
+content AS (
+    SELECT ingest_id, file_year, id_mutation, list_sort(list(DISTINCT row_text)) AS rows_text
+    FROM (SELECT ingest_id, file_year, id_mutation,
+                 {_ROW_TEXT} AS row_text
+          FROM dvf_lines)
+    GROUP BY ALL
+),
+a AS (SELECT i.prev_ingest, i.next_ingest, c.file_year, c.id_mutation, c.rows_text
+      FROM ids i JOIN content c ON c.ingest_id = i.prev_ingest WHERE i.next_ingest IS NOT NULL),
+b AS (SELECT i.prev_ingest, i.next_ingest, c.file_year, c.id_mutation, c.rows_text
+      FROM ids i JOIN content c ON c.ingest_id = i.next_ingest WHERE i.next_ingest IS NOT NULL)
+SELECT coalesce(a.prev_ingest, b.prev_ingest) AS prev_ingest, coalesce(a.next_ingest, b.next_ingest) AS next_ingest,
+       coalesce(a.file_year, b.file_year) AS file_year, coalesce(a.id_mutation, b.id_mutation) AS id_mutation,
+       CASE WHEN a.rows_text IS NULL THEN 'added' WHEN b.rows_text IS NULL THEN 'removed' ELSE 'changed' END AS status
+FROM a FULL JOIN b
+  ON a.prev_ingest = b.prev_ingest AND a.file_year = b.file_year AND a.id_mutation = b.id_mutation
+WHERE a.rows_text IS NULL OR b.rows_text IS NULL OR a.rows_text <> b.rows_text"""
+
+REPEAT_PARCEL_SALES = f"""
+WITH usable AS (
+    SELECT id_mutation, ingest_id, id_parcelle, {_ISO} AS d,
+           CASE WHEN {_DOT.format(c='valeur_fonciere')} THEN CAST(valeur_fonciere AS DOUBLE) END AS p
+    FROM dvf_lines
+),
+ok AS (SELECT * FROM usable WHERE d IS NOT NULL AND p IS NOT NULL AND p > 0 AND NOT isinf(p)),
+cur AS (
+    SELECT o.* FROM ok o JOIN (SELECT id_mutation, max(ingest_id) AS ingest_id FROM ok GROUP BY ALL) l
+      ON o.id_mutation = l.id_mutation AND o.ingest_id = l.ingest_id
+),
+sale AS (SELECT id_mutation, min(struct_pack(d := d, p := p)) AS s FROM cur GROUP BY ALL),
+parcel AS (
+    SELECT DISTINCT c.id_parcelle, c.id_mutation, s.s.d AS sale_date, s.s.p AS sale_price
+    FROM cur c JOIN sale s USING (id_mutation) WHERE c.id_parcelle IS NOT NULL
+),
+seq AS (
+    SELECT *, lag(id_mutation) OVER w AS first_mutation, lag(sale_date) OVER w AS first_date,
+           lag(sale_price) OVER w AS first_price
+    FROM parcel WINDOW w AS (PARTITION BY id_parcelle ORDER BY sale_date, id_mutation)
+)
+SELECT id_parcelle, first_mutation, id_mutation AS second_mutation, first_date, sale_date AS second_date,
+       first_price, sale_price AS second_price, sale_price / first_price AS price_ratio
+FROM seq WHERE first_mutation IS NOT NULL"""
+
 FILE_CHECKSUM = """
 SELECT file_id, CAST(octet_length(content) AS BIGINT) AS size_bytes, sha256(content) AS sha256 FROM raw_files"""
 
@@ -557,6 +614,8 @@ _ALL = {
     "ingest_run_status": INGEST_RUN_STATUS,
     "requested_scopes": REQUESTED_SCOPES,
     "file_checksum": FILE_CHECKSUM,
+    "ingest_diff": INGEST_DIFF,
+    "repeat_parcel_sales": REPEAT_PARCEL_SALES,
     "apply_ingest_runs": APPLY_INGEST_RUNS,
     "incremental_gold_refresh": INCREMENTAL_GOLD_REFRESH,
     "streaming_line_dedup": STREAMING_LINE_DEDUP,

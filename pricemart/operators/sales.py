@@ -80,7 +80,7 @@ def price_outliers(sales: DataFrame, fence: float = OUTLIER_FENCE, min_group: in
 def stratified_sale_sample(valid: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = 42) -> DataFrame:
     """Exactly ceil(fraction·n) distinct valid sales of every (dep, annee) stratum.
 
-    Each row gets a seeded 64-bit hash of its identity, a uniform random key
+    Each row gets a seeded 53-bit hash of its identity, a uniform random key
     that a given seed repeats exactly. The sample is the ceil(fraction·n) rows
     with the smallest keys: the cut-off key is the nearest-rank quantile at
     ``fraction`` (computed by the skew-safe plan, so a dominant stratum never
@@ -89,7 +89,8 @@ def stratified_sale_sample(valid: DataFrame, fraction: float = SAMPLE_FRACTION,
     """
     strata = ["dep", "annee"]
     identity = [c for c in valid.columns if c not in ("prix_m2", "mois")]
-    keyed = valid.withColumn("_u", F.xxhash64(F.lit(seed), *identity))
+    # 53 bits of a seeded 64-bit hash: exactly representable as a double, as the sketch needs.
+    keyed = valid.withColumn("_u", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11).cast("double"))
     cut = nearest_rank_quantiles(keyed, strata, "_u", probs=(fraction,), names=["_cut"], count_name="_n")
     cut = cut.withColumn("_k", F.ceil(F.col("_n") * F.lit(fraction)).cast("long"))
     with_cut = null_safe_join(keyed, cut, strata, "inner")

@@ -146,6 +146,16 @@ def apply_runs(
     if not order:
         log.info("no run to apply")
 
+    import time
+
+    clock = time.time()
+
+    def lap(label: str) -> None:
+        nonlocal clock
+        now = time.time()
+        log.info("%s took %.2fs", label, now - clock)
+        clock = now
+
     # 1. Ingest: bronze files and per-file counts for every requested scope.
     line_columns = [c for c in lines.columns if c not in ("ingest_id", "file_year")]
     write_bronze(lines, requested, bronze_root)
@@ -155,24 +165,39 @@ def apply_runs(
         how="left_semi",
     )
     counts.write.mode("overwrite").parquet(f"{bronze_root}/_row_counts")
+    lap("ingest")
 
-    # 2. Silver: each run's scopes in request order, in the run's write mode.
+    # 2. Silver: runs in request order, in each run's write mode. Consecutive
+    #    runs with the same mode are loaded together: an overwrite group
+    #    replaces each distinct scope once (a restart reloads the same rows),
+    #    an append group adds one copy per request, as separate loads would.
     layers.prepare_silver(spark, silver_t)
     bronze_lines = bronze_to_lines(read_bronze(spark, bronze_root, line_columns))
-    for ingest_id, requested_at, mode in order:
-        run_scope = requested.where((F.col("ingest_id") == ingest_id) & (F.col("requested_at") == requested_at))
-        run_lines = bronze_lines.where(F.col("ingest_id") == ingest_id)
-        run_silver = silver.to_silver(run_lines)
-        run_silver = null_safe_join(run_silver, broadcast_if_small(run_scope.select(*SCOPE).distinct()), list(SCOPE), "left_semi")
-        layers.load_silver(spark, silver_t, run_silver, mode=mode)
+    for mode, group in _consecutive_by_mode(order):
+        group_df = spark.createDataFrame(
+            [(i, t) for i, t, _ in group], "ingest_id string, requested_at timestamp"
+        )
+        group_scopes = requested.join(F.broadcast(group_df), on=["ingest_id", "requested_at"], how="left_semi")
+        if mode == "append":
+            # One row per (request, scope): repeated requests append again.
+            wanted = group_scopes.select(*SCOPE)
+        else:
+            wanted = group_scopes.select(*SCOPE).distinct()
+        ids = sorted({i for i, _, _ in group})
+        group_silver = silver.to_silver(bronze_lines.where(F.col("ingest_id").isin(ids)))
+        group_silver = null_safe_join(group_silver, broadcast_if_small(wanted), list(SCOPE), "inner")
+        layers.load_silver(spark, silver_t, group_silver, mode=mode)
+    lap("silver")
 
     # 3. Gold: every requested scope at once; empty scopes end empty.
     stored_silver = null_safe_join(layers.read_silver(spark, silver_t), broadcast_if_small(scopes), list(SCOPE), "left_semi")
     layers.build_gold(spark, stored_silver, gold_t, scopes=scopes, method=method)
+    lap("gold")
 
     # 4. Serving: replace the requested scopes from gold.
     gold_rows = null_safe_join(layers.read_gold(spark, gold_t), broadcast_if_small(scopes), list(SCOPE), "left_semi")
     layers.load_serving(spark, gold_rows, serving_t, scopes=scopes)
+    lap("serving")
 
     # 5. Validation: serving rows per department and year.
     serving = layers.read_serving(spark, serving_t)
@@ -182,6 +207,17 @@ def apply_runs(
     return RunResult(database, serving, validation, scopes)
 
 
+def _consecutive_by_mode(order: list[tuple]) -> list[tuple[str, list[tuple]]]:
+    """Group runs (already in request order) into maximal runs of one silver mode."""
+    groups: list[tuple[str, list[tuple]]] = []
+    for run in order:
+        if groups and groups[-1][0] == run[2]:
+            groups[-1][1].append(run)
+        else:
+            groups.append((run[2], [run]))
+    return groups
+
+
 def incremental_refresh(
     spark: SparkSession, lines: DataFrame, gold_t: ScopedTable, new_ingest: str, method: str = "exact"
 ) -> DataFrame:
