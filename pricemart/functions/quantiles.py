@@ -82,7 +82,7 @@ def nearest_rank_quantiles(
     nearest rank. Larger groups are refined as described in the module notes.
 
     With ``materialize`` (the default) the per-group sketch table is
-    checkpointed to the session's checkpoint directory, which cuts its lineage
+    written as Parquet under the session's checkpoint directory, which cuts its lineage
     and lets the refinement be skipped entirely when no group is large. This
     runs one Spark job when the function is called.
     """
@@ -107,10 +107,9 @@ def nearest_rank_quantiles(
     )
     needs_refinement = True
     if materialize:
-        from pricemart.session import work_root
+        from pricemart.session import materialize
 
-        work_root(stats.sparkSession)
-        stats = stats.checkpoint(eager=True)
+        stats = materialize(stats, "quantile_sketches")
         needs_refinement = not stats.where(F.col("_n") > direct_limit).isEmpty()
 
     # 2. Small groups: the sketch holds every value, its answer is exact.
@@ -199,7 +198,10 @@ def weighted_quantiles(
     """
     keys = list(keys)
     names = list(names) if names is not None else [f"q{int(p * 100)}" for p in probs]
-    per_value = df.groupBy(*keys, value).agg(F.sum(weight).alias("_w"))
+    # One exchange on the group keys serves both the merge of equal values and
+    # the ranking window; the input is already aggregated, so a map-side
+    # combine before the exchange would save nothing.
+    per_value = df.repartition(*keys).groupBy(*keys, value).agg(F.sum(weight).alias("_w"))
     w_all = Window.partitionBy(*keys)
     w_run = w_all.orderBy(F.col(value).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
     valued = F.col(value).isNotNull()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pricemart.operators import analyses, audits, gold, models, sales, silver, views
 from pricemart.plans import bronze, layers, runs
 from pricemart.schemas import SCOPE
-from pricemart.session import new_work_dir
+from pricemart.session import materialize, new_work_dir
 from pricemart.sources import rawfiles, tables
 
 
@@ -615,5 +615,5 @@ def commune_price_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
         names=["prix_m2_median_year"],
         total_name="nb_ventes_year",
     )
-    edges = models.neighbour_edges(models.commune_centroids(lines)).checkpoint(eager=True)
+    edges = materialize(models.neighbour_edges(models.commune_centroids(lines)), "neighbours")
     return models.commune_price_smoothing(yearly, edges)

@@ -27,6 +27,7 @@ from pricemart.operators import audits, silver, views
 from pricemart.plans import layers
 from pricemart.plans.tables import ScopedTable
 from pricemart.schemas import SCOPE
+from pricemart.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -136,7 +137,7 @@ def apply_runs(
     serving_t = layers.serving_table(database)
 
     requested = run_scopes(runs, lines)
-    requested = requested.checkpoint(eager=True)
+    requested = materialize(requested, "run_scopes")
     scopes = requested.select(*SCOPE).distinct()
     # The run list is small metadata: one row per requested run.
     order = [
@@ -227,7 +228,7 @@ def incremental_refresh(
     recorded in a ``<gold>_refresh_log`` table with the refresh time.
     """
     new_silver = silver.to_silver(lines.where(F.col("ingest_id") == new_ingest))
-    scopes = new_silver.select(*SCOPE).distinct().checkpoint(eager=True)
+    scopes = materialize(new_silver.select(*SCOPE).distinct(), "refresh_scopes")
     layers.build_gold(spark, new_silver, gold_t, scopes=scopes, method=method)
     log_table = gold_t.name[:-1] + "_refresh_log`" if gold_t.name.endswith("`") else gold_t.name + "_refresh_log"
     scopes.withColumn("refreshed_at", F.current_timestamp()).write.mode("append").saveAsTable(log_table)

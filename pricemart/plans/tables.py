@@ -162,17 +162,16 @@ class ScopedTable:
         partitions: those present in ``rows`` are overwritten and the scope's
         other partitions are dropped. Otherwise (partitions coarser than
         scopes) each affected partition is rewritten as its rows of other
-        scopes plus the new rows. Rows are materialised (checkpoint) before
+        scopes plus the new rows. Rows are written once under the checkpoint folder before
         the write, so the table can be read and rewritten in one job. Returns
         the dropped partition specs.
         """
         from pricemart.functions.joins import null_safe_join
-        from pricemart.session import work_root
+        from pricemart.session import materialize
 
-        work_root(spark)
         parts = list(self.partitions)
         scope_cols = list(self.scope)
-        rows = rows.checkpoint(eager=True)
+        rows = materialize(rows, "scope_rows")
         wanted = {tuple(_as_text(r[c]) for c in scope_cols) for r in scopes.select(*scope_cols).distinct().collect()}
         if set(scope_cols) <= set(parts):
             content = rows
@@ -189,7 +188,7 @@ class ScopedTable:
                 affected = stored_df.select(*[F.col(p).cast(self._type(p)) for p in parts]).unionByName(incoming).distinct()
                 old = null_safe_join(self.read(spark), affected, parts, "left_semi")
                 kept = null_safe_join(old, scopes.select(*scope_cols).distinct(), scope_cols, "left_anti")
-                content = kept.select(*rows.columns).unionByName(rows).checkpoint(eager=True)
+                content = materialize(kept.select(*rows.columns).unionByName(rows), "scope_content")
             else:
                 content = rows
         present = {tuple(_as_text(r[p]) for p in parts) for r in content.select(*parts).distinct().collect()}

@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -42,3 +42,15 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 def table_name_for(label: str) -> str:
     """A unique catalog table name for a job run."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the work root and return it read back.
+
+    This cuts the lineage (a lost executor never recomputes the upstream
+    plan) with a single computation of ``df``; ``Dataset.checkpoint`` would
+    compute it twice unless it were also cached.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

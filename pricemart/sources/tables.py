@@ -26,8 +26,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores when its scan yields fewer splits than cores.
+
+    A large input arrives in many files and row groups and is left as it is.
+    A small input stored as one row group would otherwise be parsed and
+    pre-aggregated by a single task; a round-robin exchange spreads it.
+    Filters written after this call are still pushed into the scan.
+    """
+    cores = spark_cores(df.sparkSession)
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def spark_cores(spark: SparkSession) -> int:
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, SALE_LINES)
+    return spread(read_table(spark, data_dir, SALE_LINES))
 
 
 def raw_files(spark: SparkSession, data_dir: str) -> DataFrame:

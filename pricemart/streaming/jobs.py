@@ -26,6 +26,7 @@ from pricemart.operators import gold, silver
 from pricemart.plans import bronze, layers
 from pricemart.plans.tables import ScopedTable
 from pricemart.schemas import SALE_KEY, SCOPE, SILVER_SCHEMA
+from pricemart.session import materialize
 
 LINE_COLUMNS = [
     "id_mutation",
@@ -142,7 +143,7 @@ def start_monthly_gold(
         s = silver.to_silver(batch)
         price = gold.price_per_m2()
         kept = s.where(gold.has_valid_measures(s) & (price > F.lit(gold.PRICE_M2_LOW)) & (price < F.lit(gold.PRICE_M2_HIGH)))
-        kept = kept.withColumn("batch_id", F.lit(batch_id).cast("long")).checkpoint(eager=True)
+        kept = materialize(kept.withColumn("batch_id", F.lit(batch_id).cast("long")), "stream_batch")
         (
             kept.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
