@@ -78,6 +78,15 @@ def monthly_sales_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.monthly_sales_count(valid_rows(spark, data_dir))
 
 
+def monthly_price_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based quartiles per commune, month and type (rank error at most n/200).
+
+    One mergeable sketch per group answers the three quartiles; groups of up
+    to 100 sales get the exact nearest-rank values.
+    """
+    return gold.monthly_stats(valid_rows(spark, data_dir), method="approx")
+
+
 def monthly_price_quartiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact nearest-rank quartiles of price per m² per commune, month and type."""
     return exact_monthly_rows(spark, data_dir)

@@ -19,6 +19,8 @@ from pricemart.functions.quantiles import weighted_quantiles
 
 SPIKE_THRESHOLD = 0.1
 TOP_N = 10
+# Saved filters without any condition each repeat the whole monthly view.
+MAX_UNFILTERED_SLICES = 1000
 
 
 def price_trend(current_month_bi: DataFrame) -> DataFrame:
@@ -114,15 +116,21 @@ def slice_market(current_month: DataFrame, slices: DataFrame) -> DataFrame:
             "slice_id", F.explode("years").alias("annee")
         )
     )
-    unfiltered = broadcast_if_small(
-        s.where(F.col("communes").isNull() & F.col("types").isNull() & F.col("years").isNull()).select("slice_id")
-    )
     a = rows.join(by_commune, on="code_commune").where(other_lists_match(True, True)).select("slice_id", *cols)
     b = rows.join(by_type, on="type_local").where(other_lists_match(False, True)).select("slice_id", *cols)
     c = rows.join(by_year, on="annee").select("slice_id", *cols)
-    # A slice with no condition selects every row: each pair here is an output row.
-    d = rows.crossJoin(unfiltered).select("slice_id", *cols)
-    return a.unionByName(b).unionByName(c).unionByName(d)
+    out = a.unionByName(b).unionByName(c)
+    # A slice with no condition selects every row. Its id is attached to each
+    # row directly (the ids of saved filters are few, checked below), so no
+    # join pairs rows with slices.
+    unfiltered = s.where(F.col("communes").isNull() & F.col("types").isNull() & F.col("years").isNull())
+    ids = [r.slice_id for r in unfiltered.select("slice_id").limit(MAX_UNFILTERED_SLICES + 1).collect()]
+    if len(ids) > MAX_UNFILTERED_SLICES:
+        raise ValueError(f"more than {MAX_UNFILTERED_SLICES} saved filters without any condition")
+    if ids:
+        every = rows.select(F.explode(F.array(*[F.lit(i).cast("long") for i in ids])).alias("slice_id"), *cols)
+        out = out.unionByName(every)
+    return out
 
 
 def commune_growth(year_current: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ HISTOGRAM_ORIGIN = 200.0
 HISTOGRAM_WIDTH = 250.0
 OUTLIER_FENCE = 3.0
 OUTLIER_MIN_GROUP = 5
+SALT_BUCKETS = 16
 SAMPLE_FRACTION = 0.01
 # Sketch accuracy for department quartiles: rank error at most n / 1000, well inside 1%.
 DEPARTMENT_SKETCH_ACCURACY = 1000
@@ -67,7 +68,11 @@ def price_outliers(sales: DataFrame, fence: float = OUTLIER_FENCE, min_group: in
     ).withColumn("prix_m2", F.col("valeur_fonciere") / F.col("surface_reelle_bati"))
     q = nearest_rank_quantiles(priced, keys, "prix_m2", probs=(0.25, 0.75), names=["q1", "q3"], count_name="_n")
     q = q.where(F.col("_n") >= min_group).drop("_n")
-    joined = null_safe_join(priced, q, keys, "inner")
+    # Salted join of sales to their group's fences: a dominant commune's sales
+    # spread over SALT_BUCKETS tasks, each joined with a copy of its fences.
+    salted = priced.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in priced.columns]), F.lit(SALT_BUCKETS)))
+    fences = q.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
+    joined = null_safe_join(salted, fences, [*keys, "_salt"], "inner").drop("_salt")
     iqr = F.col("q3") - F.col("q1")
     flagged = joined.where(
         (F.col("prix_m2") < F.col("q1") - F.lit(fence) * iqr) | (F.col("prix_m2") > F.col("q3") + F.lit(fence) * iqr)

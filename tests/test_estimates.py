@@ -62,3 +62,15 @@ def test_watermarked_counts_match_batch_when_in_order(spark, tiny):
     assert out
     for k, n in out.items():
         assert n <= exact[k]
+
+
+def test_sketch_quartiles_within_rank_error(spark, tiny):
+    approx = {tuple(r[:7]): r for r in jobs.monthly_price_quartiles_approx(spark, tiny).collect()}
+    exact = {tuple(r[:7]): r for r in jobs.monthly_price_quartiles_exact(spark, tiny).collect()}
+    assert approx.keys() == exact.keys()
+    for k, e in exact.items():
+        a = approx[k]
+        assert a.nb_ventes == e.nb_ventes
+        if e.nb_ventes <= 100:
+            assert (a.prix_m2_p25, a.prix_m2_median, a.prix_m2_p75) == (e.prix_m2_p25, e.prix_m2_median, e.prix_m2_p75)
+        assert a.prix_m2_p25 <= a.prix_m2_median <= a.prix_m2_p75
