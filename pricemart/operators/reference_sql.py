@@ -185,7 +185,7 @@ FROM monthly"""
 SERVING_RELOAD_SCOPE = GOLD_TO_SERVING
 
 VALIDATE_COUNTS = _with(*_BASE, _MONTHLY) + """
-SELECT dep, annee, count(*) AS n_rows FROM monthly GROUP BY ALL ORDER BY dep, annee"""
+SELECT dep, annee, count(*) AS n_rows FROM monthly GROUP BY ALL ORDER BY dep NULLS FIRST, annee NULLS FIRST"""
 
 SILVER_APPEND = _with(_SILVER) + "\nSELECT * FROM silver UNION ALL SELECT * FROM silver"
 
