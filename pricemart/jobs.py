@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from pricemart.operators import analyses, audits, gold, models, sales, silver, views
 from pricemart.plans import bronze, layers, runs
-from pricemart.schemas import SCOPE
 from pricemart.session import materialize, new_work_dir
 from pricemart.sources import rawfiles, tables
 
