@@ -8,8 +8,9 @@ checkpoint directory and return what they read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemart.operators import analyses, audits, gold, models, sales, silver, views
@@ -17,6 +18,14 @@ from pricemart.plans import bronze, layers, runs
 from pricemart.session import materialize, new_work_dir
 from pricemart.sources import rawfiles, tables
 
+log = logging.getLogger(__name__)
+
+
+def _report_failures(failures: DataFrame) -> None:
+    """Log every downloaded file that could not be ingested (one row per file)."""
+    for r in failures.collect():
+        log.warning("file %s (%s, %s) not ingested: %s", r["file_id"], r["ingest_id"], r["url"], r["reason"])
+
 
 # ---------------------------------------------------------------------------
 # Shared derivations
@@ -411,7 +420,8 @@ MANIFEST_RESULT_COLUMNS = [
 def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every downloaded file by department into bronze files; return the manifests."""
     root = new_work_dir(spark, "bronze")
-    manifests, _ = bronze.raw_to_bronze(spark, tables.raw_files(spark, data_dir), root)
+    manifests, failures = bronze.raw_to_bronze(spark, tables.raw_files(spark, data_dir), root)
+    _report_failures(failures)
     return manifests.select(*MANIFEST_RESULT_COLUMNS)
 
 
@@ -569,7 +579,8 @@ def streaming_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = tables.raw_files(spark, data_dir).schema
     stream = streams.file_stream(spark, data_dir, schema, pattern=f"{tables.RAW_FILES}.parquet")
     streams.start_file_ingest(stream, f"{root}/bronze", f"{root}/checkpoint").awaitTermination()
-    manifests, _ = streams.read_stream_manifests(spark, f"{root}/bronze")
+    manifests, failures = streams.read_stream_manifests(spark, f"{root}/bronze")
+    _report_failures(failures)
     return manifests.select(*MANIFEST_RESULT_COLUMNS)
 
 
@@ -593,7 +604,8 @@ def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hedonic_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted price per m² of every valid sale from its type, size, rooms, land, commune and month."""
-    scored, _ = models.hedonic_price_model(models.hedonic_sales(tables.sale_lines(spark, data_dir)))
+    scored, metrics = models.hedonic_price_model(models.hedonic_sales(tables.sale_lines(spark, data_dir)))
+    log.info("hedonic model held-out metrics: %s", metrics)
     return scored
 
 

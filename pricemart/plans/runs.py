@@ -128,7 +128,12 @@ def bronze_to_lines(bronze: DataFrame) -> DataFrame:
 def apply_runs(
     spark: SparkSession, runs: DataFrame, lines: DataFrame, database: str | None = None, method: str = "exact"
 ) -> RunResult:
-    """Process every non-dry ingest run, layer by layer, and validate the serving table."""
+    """Process every non-dry ingest run, layer by layer, and validate the serving table.
+
+    The validation counts (serving rows per department and year) are printed,
+    one line each, once serving is loaded; their number is bounded by the
+    departments and years loaded.
+    """
     database = database or layers.new_warehouse(spark, "runs")
     location = spark.sql(f"DESCRIBE DATABASE `{database}`").where(F.col("info_name") == "Location").first()["info_value"]
     bronze_root = f"{location.rstrip('/')}/bronze"
@@ -203,8 +208,9 @@ def apply_runs(
     # 5. Validation: serving rows per department and year.
     serving = layers.read_serving(spark, serving_t)
     validation = views.validate_counts(serving)
+    # The post-load check: serving rows per department and year, in order.
     for r in validation.collect():
-        log.info("validate dep=%s annee=%s n_rows=%s", r["dep"], r["annee"], r["n_rows"])
+        print(f"validate dep={r['dep']} annee={r['annee']} n_rows={r['n_rows']}")
     return RunResult(database, serving, validation, scopes)
 
 
