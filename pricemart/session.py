@@ -53,4 +53,5 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is known: reading it back needs no footer inference.
+    return df.sparkSession.read.schema(df.schema).parquet(path)

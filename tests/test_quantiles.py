@@ -92,3 +92,30 @@ def test_weighted_property(spark, pairs):
     out = weighted_quantiles(df, ["g"], "value", "weight", probs=(0.5,), names=["m"], total_name="w").collect()
     assert out[0].m == brute_weighted([(float(v), w) for v, w in pairs], 0.5)
     assert out[0].w == sum(w for _, w in pairs)
+
+
+def test_direct_limit_groups_are_exact_after_merges(spark):
+    # Groups right at the direct limit, spread over many partitions so that
+    # partial sketches are merged, must still give exact nearest ranks.
+    rnd = random.Random(11)
+    groups = {
+        "limit": [round(rnd.uniform(200, 20000), 3) for _ in range(2500)],
+        "ties": [float(rnd.randint(1, 40)) for _ in range(2400)],
+        "small": [rnd.random() for _ in range(37)],
+    }
+    df = _groups_frame(spark, groups).repartition(8)
+    out = nearest_rank_quantiles(df, ["g"], "v", probs=(0.25, 0.5, 0.75), names=["a", "b", "c"])
+    got = {r.g: (r.n, r.a, r.b, r.c) for r in out.collect()}
+    for g, vals in groups.items():
+        assert got[g] == (len(vals), brute_nearest(vals, 0.25), brute_nearest(vals, 0.5), brute_nearest(vals, 0.75)), g
+
+
+def test_refinement_on_a_dominant_group(spark):
+    # One group holds most rows; the refinement path (forced) must stay exact.
+    rnd = random.Random(5)
+    groups = {"hot": [round(rnd.gauss(3000, 800), 2) for _ in range(6000)], "cold": [1.0, 2.0, 3.0]}
+    df = _groups_frame(spark, groups).repartition(8)
+    out = nearest_rank_quantiles(df, ["g"], "v", names=["a", "b", "c"], accuracy=400, direct_limit=50, salt_buckets=4)
+    got = {r.g: (r.a, r.b, r.c) for r in out.collect()}
+    for g, vals in groups.items():
+        assert got[g] == (brute_nearest(vals, 0.25), brute_nearest(vals, 0.5), brute_nearest(vals, 0.75)), g
