@@ -321,6 +321,11 @@ def property_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.property_type_mix(current_month_rows(spark, data_dir))
 
 
+def sales_per_inhabitant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid sales per 1,000 inhabitants per commune and year."""
+    return analyses.sales_per_inhabitant(current_month_rows(spark, data_dir), tables.communes(spark, data_dir))
+
+
 def trend_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous monthly trend with the last median carried over empty months."""
     return analyses.trend_gap_fill(_trend(spark, data_dir))

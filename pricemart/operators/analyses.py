@@ -279,3 +279,21 @@ def trend_gap_fill(trend: DataFrame) -> DataFrame:
         F.last("prix_m2_median", ignorenulls=True).over(w).alias("prix_m2_median"),
         F.col("nb_ventes").isNull().alias("filled"),
     )
+
+
+def sales_per_inhabitant(current_month: DataFrame, communes: DataFrame) -> DataFrame:
+    """Valid sales per 1,000 inhabitants per commune and year: how liquid each local market is.
+
+    Sales are summed over months and property types of the current rows; the
+    population comes from the municipality reference (a fixed-size table).
+    The rate is NULL when the population is unknown or zero.
+    """
+    per_commune = current_month.groupBy("dep", "code_commune", "annee").agg(
+        F.sum("nb_ventes").cast("long").alias("nb_ventes")
+    )
+    ref = broadcast_if_small(communes.select("code_commune", F.col("nom_commune").alias("nom_reference"), "population"))
+    out = per_commune.join(ref, on="code_commune", how="left")
+    rate = F.when(F.col("population") > 0, F.col("nb_ventes") * F.lit(1000.0) / F.col("population"))
+    return out.select(
+        "dep", "code_commune", "nom_reference", "annee", "nb_ventes", "population", rate.alias("sales_per_1000")
+    )

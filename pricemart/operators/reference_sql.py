@@ -362,6 +362,12 @@ SELECT c.dep, c.type_local, c.mois_date, coalesce(t.nb_ventes, 0) AS nb_ventes,
 FROM cal c LEFT JOIN trend t
   ON c.dep IS NOT DISTINCT FROM t.dep AND c.type_local = t.type_local AND c.mois_date = t.mois_date"""
 
+SALES_PER_INHABITANT = _with(*_MONTH, _CURRENT) + """
+SELECT m.dep, m.code_commune, c.nom_commune AS nom_reference, m.annee, m.nb_ventes, c.population,
+       CASE WHEN c.population > 0 THEN m.nb_ventes * 1000.0 / c.population END AS sales_per_1000
+FROM (SELECT dep, code_commune, annee, CAST(sum(nb_ventes) AS BIGINT) AS nb_ventes FROM current_month GROUP BY ALL) m
+LEFT JOIN communes c ON m.code_commune = c.code_commune"""
+
 PRICE_HISTOGRAM = _with(*_BASE) + """
 SELECT dep, annee, type_local, CAST(200 + 250 * floor((prix_m2 - 200) / 250) AS DOUBLE) AS bucket_low,
        count(*) AS n_sales
@@ -602,6 +608,7 @@ _ALL = {
     "rolling_year_median": ROLLING_YEAR_MEDIAN,
     "property_type_mix": PROPERTY_TYPE_MIX,
     "trend_gap_fill": TREND_GAP_FILL,
+    "sales_per_inhabitant": SALES_PER_INHABITANT,
     "price_histogram": PRICE_HISTOGRAM,
     "price_outliers": PRICE_OUTLIERS,
     "ingest_row_counts": INGEST_ROW_COUNTS,
