@@ -72,3 +72,25 @@ def test_stream_ingest_equals_batch(spark, folder):
 
 def test_manifest_check_all_true(spark, folder):
     assert all(r.size_ok and r.hash_ok and r.rows_ok for r in jobs.bronze_manifest_check(spark, folder).collect())
+
+
+def test_audit_matches_plain_reading(spark, folder):
+    files = {r.file_id: bytes(r.content) for r in tables.raw_files(spark, folder).collect()}
+    got = {r.file_id: r for r in jobs.raw_file_audit(spark, folder).collect()}
+    assert set(got) == set(files)
+    for fid, content in files.items():
+        r = got[fid]
+        parsed = _brute(content)
+        if not content or parsed is None:
+            assert r.status == "empty_file" and r.n_columns == 0
+            continue
+        idx, header, rows = parsed
+        assert r.n_columns == len(header)
+        if idx is None:
+            assert r.status == "no_department_column" and r.dep_column is None
+        elif not rows:
+            assert r.status == "header_only" and r.n_records == 0
+        else:
+            assert r.status == "ok" and r.dep_column == next(c for c in DEPARTMENT_HEADER_CANDIDATES if c in header)
+            assert r.n_records == len(rows)
+            assert r.short_records == sum(1 for row in rows if len(row) < len(header))
