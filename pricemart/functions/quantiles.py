@@ -29,14 +29,12 @@ rather than by the number of sales; it ranks each group in one window.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUARTILES = (0.25, 0.5, 0.75)
-QUARTILE_NAMES = ("p25", "median", "p75")
 
 _SKETCH_ACCURACY = 10_000
 _SALT_BUCKETS = 16
@@ -244,10 +242,3 @@ def approx_quantiles(
     aggs.append(F.percentile_approx(value, list(probs), accuracy).alias("_q"))
     out = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(*aggs)
     return out.select(*keys, *([count_name] if count_name else []), *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
-
-
-def ceil_rank(p: float, n: int) -> int:
-    """Python counterpart of ``rank_target`` for tests and small checks."""
-    from decimal import Decimal
-
-    return max(1, math.ceil(Decimal(str(p)) * n)) if n else 0

@@ -261,10 +261,6 @@ def gold_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 # Analyses
 # ---------------------------------------------------------------------------
 
-def _current_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_month_rows(spark, data_dir)
-
-
 def _trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.price_trend(current_month_rows(spark, data_dir))
 

@@ -49,7 +49,6 @@ SALE_KEY = (
 
 # Monthly statistics: one row per these keys.
 MONTH_KEY = ("ingest_id", "dep", "code_commune", "nom_commune", "annee", "mois", "type_local")
-QUARTILE_COLUMNS = ("prix_m2_median", "prix_m2_p25", "prix_m2_p75")
 
 GOLD_SCHEMA = StructType(
     [
