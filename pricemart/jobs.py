@@ -357,12 +357,12 @@ def line_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commune_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commune name spellings against the municipality reference."""
+    """Commune name spellings against the municipality table."""
     return audits.commune_name_variants(tables.sale_lines(spark, data_dir), tables.communes(spark, data_dir))
 
 
 def department_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Department codes as written, stripped, and known to the reference."""
+    """Department codes as written, stripped, and known to the municipality table."""
     return audits.department_code_audit(tables.sale_lines(spark, data_dir), tables.communes(spark, data_dir))
 
 

@@ -1,7 +1,7 @@
 """Loading the silver, gold and serving layers, scope by scope.
 
 Each function takes the rows to load and the table to load them into, and
-leaves the table in the state the layer's contract describes. They are the
+leaves the table in the state the layer promises its readers. They are the
 building blocks of the end-to-end run in ``pricemart.plans.runs``.
 """
 
