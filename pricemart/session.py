@@ -17,14 +17,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def work_root(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints: the session's checkpoint dir.
 
-    On a cluster this must be set to a folder every executor can reach. Only
-    when it is unset (a local session) does a fresh local folder stand in.
+    On a cluster this must be set to a folder every executor can reach; an
+    unset value is an error there. Only in a local session does a fresh local
+    folder stand in when it is unset.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not root:
         root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="pricemart-")
         log.warning("%s is unset; using local folder %s", CHECKPOINT_CONF, root)
     if sc.getCheckpointDir() is None:
