@@ -8,8 +8,9 @@ them aggregates map-side or ranks within bounded groups:
 * outliers use exact nearest-rank quartiles from the skew-safe plan;
 * the stratified sample cuts each stratum at an exact rank of a seeded hash,
   found by the same skew-safe plan;
-* repeat sales pair each parcel's consecutive sales with ``lag``; the window
-  holds one parcel's sales, a handful per parcel.
+* repeat sales pair each parcel's consecutive sales inside range-partitioned
+  chunks, stitching the pairs across chunk boundaries, so no window holds a
+  whole parcel.
 """
 
 from __future__ import annotations
@@ -108,6 +109,47 @@ def stratified_sale_sample(valid: DataFrame, fraction: float = SAMPLE_FRACTION,
     return below.select(*valid.columns).unionByName(at.select(*valid.columns))
 
 
+def consecutive_pairs(sales: DataFrame, chunks: int | None = None) -> DataFrame:
+    """Consecutive sales of each parcel, in (date, sale id) order, without gathering a parcel.
+
+    Sales are range-partitioned on (parcel, date, id), so a parcel with very
+    many sales is cut into ordered chunks held by different tasks. Pairs
+    inside a chunk come from ``lag`` over the chunk; the pair that crosses
+    from one chunk to the next is rebuilt from one summary row (first and last
+    sale) per chunk. Every window therefore holds at most one chunk.
+    """
+    n = chunks or max(1, sales.sparkSession.sparkContext.defaultParallelism)
+    ranged = sales.repartitionByRange(n, "id_parcelle", "sale_date", "id_mutation").withColumn(
+        "_chunk", F.spark_partition_id()
+    )
+    order = ["sale_date", "id_mutation"]
+    w = Window.partitionBy("id_parcelle", "_chunk").orderBy(*order)
+    inner = ranged.select(
+        "id_parcelle",
+        F.lag("id_mutation").over(w).alias("first_mutation"),
+        F.col("id_mutation").alias("second_mutation"),
+        F.lag("sale_date").over(w).alias("first_date"),
+        F.col("sale_date").alias("second_date"),
+        F.lag("sale_price").over(w).alias("first_price"),
+        F.col("sale_price").alias("second_price"),
+    ).where(F.col("first_mutation").isNotNull())
+    ends = ranged.groupBy("id_parcelle", "_chunk").agg(
+        F.min(F.struct(*order, "sale_price")).alias("_first"), F.max(F.struct(*order, "sale_price")).alias("_last")
+    )
+    wc = Window.partitionBy("id_parcelle").orderBy("_chunk")
+    seams = ends.select("id_parcelle", "_first", F.lag("_last").over(wc).alias("_prev")).where(F.col("_prev").isNotNull())
+    across = seams.select(
+        "id_parcelle",
+        F.col("_prev.id_mutation").alias("first_mutation"),
+        F.col("_first.id_mutation").alias("second_mutation"),
+        F.col("_prev.sale_date").alias("first_date"),
+        F.col("_first.sale_date").alias("second_date"),
+        F.col("_prev.sale_price").alias("first_price"),
+        F.col("_first.sale_price").alias("second_price"),
+    )
+    return inner.unionByName(across)
+
+
 def repeat_parcel_sales(lines: DataFrame) -> DataFrame:
     """Consecutive sales of the same cadastral parcel with their price change.
 
@@ -127,16 +169,7 @@ def repeat_parcel_sales(lines: DataFrame) -> DataFrame:
     ).select("id_mutation", F.col("_s._date").alias("sale_date"), F.col("_s._price").alias("sale_price"))
     parcels = current.where(F.col("id_parcelle").isNotNull()).select("id_parcelle", "id_mutation").distinct()
     per_parcel = parcels.join(sale, on="id_mutation")
-    w = Window.partitionBy("id_parcelle").orderBy("sale_date", "id_mutation")
-    paired = per_parcel.select(
-        "id_parcelle",
-        F.lag("id_mutation").over(w).alias("first_mutation"),
-        F.col("id_mutation").alias("second_mutation"),
-        F.lag("sale_date").over(w).alias("first_date"),
-        F.col("sale_date").alias("second_date"),
-        F.lag("sale_price").over(w).alias("first_price"),
-        F.col("sale_price").alias("second_price"),
-    ).where(F.col("first_mutation").isNotNull())
+    paired = consecutive_pairs(per_parcel)
     return paired.select(
         "id_parcelle",
         "first_mutation",

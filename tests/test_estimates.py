@@ -74,3 +74,29 @@ def test_sketch_quartiles_within_rank_error(spark, tiny):
         if e.nb_ventes <= 100:
             assert (a.prix_m2_p25, a.prix_m2_median, a.prix_m2_p75) == (e.prix_m2_p25, e.prix_m2_median, e.prix_m2_p75)
         assert a.prix_m2_p25 <= a.prix_m2_median <= a.prix_m2_p75
+
+
+def test_consecutive_pairs_on_a_dominant_parcel(spark):
+    # Made-up sales: one parcel holds most of them, so range chunks cut through it.
+    import datetime as dt
+    import random
+
+    from pricemart.operators.sales import consecutive_pairs
+
+    rnd = random.Random(2)
+    rows = []
+    for i in range(3000):
+        rows.append(("P-hot", f"m{i:05d}", dt.date(2019, 1, 1) + dt.timedelta(days=rnd.randint(0, 2000)), float(i + 1)))
+    for p in range(40):
+        for j in range(rnd.randint(1, 4)):
+            rows.append((f"P{p}", f"q{p}-{j}", dt.date(2020, 1, 1) + dt.timedelta(days=rnd.randint(0, 900)), 10.0 + j))
+    df = spark.createDataFrame(rows, "id_parcelle string, id_mutation string, sale_date date, sale_price double")
+    got = sorted((r.id_parcelle, r.first_mutation, r.second_mutation) for r in consecutive_pairs(df, chunks=8).collect())
+    want = []
+    by_parcel = {}
+    for r in rows:
+        by_parcel.setdefault(r[0], []).append(r)
+    for p, sales in by_parcel.items():
+        ordered = sorted(sales, key=lambda r: (r[2], r[1]))
+        want += [(p, a[1], b[1]) for a, b in zip(ordered, ordered[1:])]
+    assert got == sorted(want)
