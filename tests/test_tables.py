@@ -76,3 +76,22 @@ def test_schema_evolution_is_idempotent(spark, tiny):
     older = out.where(F.col("ingest_id").isNull())
     assert older.count() == _silver(spark, tiny).where(F.col("ingest_id") == first).count()
     assert older.where(F.col("nom_commune").isNotNull()).count() == 0
+
+
+def test_incremental_refresh_touches_only_the_new_ingest(spark, tiny):
+    from pricemart.plans import runs
+
+    lines = tables.sale_lines(spark, tiny)
+    newest = lines.agg(F.max("ingest_id")).first()[0]
+    db = layers.new_warehouse(spark, "t_refresh")
+    g = layers.gold_table(db)
+    layers.build_gold(spark, silver.to_silver(lines.where(F.col("ingest_id") != newest)), g)
+    before = frames.normalized(layers.read_gold(spark, g).where(F.col("ingest_id") != newest).collect())
+    scopes = runs.incremental_refresh(spark, lines, g, newest)
+    after = layers.read_gold(spark, g)
+    assert frames.normalized(after.where(F.col("ingest_id") != newest).collect()) == before
+    full = gold.silver_to_gold_rows(silver.to_silver(lines))
+    assert frames.normalized(after.collect()) == frames.normalized(full.collect())
+    logged = spark.table(g.name[:-1] + "_refresh_log`").select("ingest_id", "dep", "annee")
+    assert sorted(map(tuple, logged.collect()), key=repr) == sorted(map(tuple, scopes.collect()), key=repr)
+    assert {r.ingest_id for r in logged.collect()} == {newest}
