@@ -60,3 +60,23 @@ def test_line_dedup_and_counts(spark, tiny, scratch):
     valid = gold.valid_sales(gold.dedup_sales(silver.to_silver(lines)))
     want = valid.groupBy("ingest_id", "dep", "annee", "mois").agg(F.count(F.lit(1)).alias("nb_ventes"))
     assert got == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_file_ingest_ignores_a_second_copy(spark, tiny, scratch):
+    from pricemart.plans import bronze
+
+    files = tables.raw_files(spark, tiny)
+    src = os.path.join(scratch, "files")
+    files.coalesce(1).write.parquet(os.path.join(scratch, "a"))
+    files.coalesce(1).write.parquet(os.path.join(scratch, "b"))
+    os.makedirs(src)
+    for i, d in enumerate(("a", "b")):
+        part = next(f for f in os.listdir(os.path.join(scratch, d)) if f.endswith(".parquet"))
+        os.rename(os.path.join(scratch, d, part), os.path.join(src, f"copy{i}.parquet"))
+    root = os.path.join(scratch, "bronze")
+    stream = streams.file_stream(spark, src, files.schema, max_files_per_trigger=1)
+    streams.start_file_ingest(stream, root, os.path.join(scratch, "ck")).awaitTermination()
+    got, _ = streams.read_stream_manifests(spark, root)
+    want, _ = bronze.raw_to_bronze(spark, files, os.path.join(scratch, "batch"))
+    cols = ["file_id", "dep", "kept_rows", "total_rows_scanned", "dep_sha256"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))

@@ -95,3 +95,16 @@ def test_incremental_refresh_touches_only_the_new_ingest(spark, tiny):
     logged = spark.table(g.name[:-1] + "_refresh_log`").select("ingest_id", "dep", "annee")
     assert sorted(map(tuple, logged.collect()), key=repr) == sorted(map(tuple, scopes.collect()), key=repr)
     assert {r.ingest_id for r in logged.collect()} == {newest}
+
+
+def test_applying_runs_twice_converges(spark, tiny):
+    from pricemart.plans import runs
+
+    lines = tables.sale_lines(spark, tiny)
+    requests = tables.ingest_runs(spark, tiny)
+    db = layers.new_warehouse(spark, "t_runs")
+    first = frames.normalized(runs.apply_runs(spark, requests, lines, database=db).serving.collect())
+    again = runs.apply_runs(spark, requests, lines, database=db)
+    assert frames.normalized(again.serving.collect()) == first
+    # Append-mode requests add silver rows again, which gold counts once.
+    assert again.validation.count() > 0
