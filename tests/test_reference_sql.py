@@ -42,3 +42,8 @@ def test_small_folder(spark, tiny, name):
 @pytest.mark.parametrize("name", [n for n in NAMES if n not in WRITERS])
 def test_odd_rows(spark, odd, name):
     _check(spark, name, odd)
+
+
+@pytest.mark.parametrize("name", ["silver_to_gold", "gold_to_serving", "validate_counts", "apply_ingest_runs", "streaming_monthly_gold"])
+def test_writers_on_odd_rows(spark, odd, name):
+    _check(spark, name, odd)
