@@ -36,9 +36,10 @@ def write_shards(docs: DataFrame, path: str, n_shards: int, seed: int = 0, bucke
     """Write ``docs`` as shuffled shards under the new folder ``path`` and return the rows read back.
 
     The folder has one sub-folder for each shard that has rows. The result has
-    the columns of ``docs`` under ``row``, ``shard``, and ``slot``: the row's
-    place in its shard, from 0 without gaps. Rows that are equal, or have a
-    NULL id or text, are all kept; rows without an id share one shard.
+    the columns of ``docs`` under ``row``, and ``shard``, ``bucket`` and the
+    row's ``place`` in its bucket; a shard is read bucket by bucket. Rows that
+    are equal, or have a NULL id or text, are all kept; rows without an id
+    share one shard.
     """
     total = docs.agg(F.sum(row_bytes("text"))).first()[0] or 0
     n_buckets = max(1, math.ceil(total / n_shards / bucket_bytes))
@@ -51,21 +52,28 @@ def write_shards(docs: DataFrame, path: str, n_shards: int, seed: int = 0, bucke
     buckets = scattered.groupBy("shard", "bucket").agg(F.shuffle(F.sort_array(F.collect_list("row")), F.lit(seed)).alias("rows"))
     buckets.select("shard", "bucket", F.posexplode("rows").alias("place", "row")).write.partitionBy("shard").parquet(path)
     schema = f"bucket int, place int, row {docs.select(F.struct(*[F.col(f'`{c}`') for c in docs.columns])).schema[0].dataType.simpleString()}, shard int"
-    written = docs.sparkSession.read.schema(schema).parquet(path)
+    return docs.sparkSession.read.schema(schema).parquet(path)
+
+
+def with_slots(written: DataFrame) -> DataFrame:
+    """Replace ``bucket`` and ``place`` by ``slot``: the row's place in its shard, from 0 without gaps.
+
+    The rows meet their bucket's start in a join, so leave out wide columns first.
+    """
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = written.groupBy("shard", "bucket").agg(F.count("*").alias("n")).select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    return written.join(starts, ["shard", "bucket"]).select("row", "shard", (F.col("start") + F.col("place")).alias("slot"))
+    return written.join(starts, ["shard", "bucket"]).withColumn("slot", F.col("start") + F.col("place")).drop("bucket", "place", "start")
 
 
 def assign_shards(docs: DataFrame, n_shards: int = 8, seed: int = 0) -> DataFrame:
     """Write the shards of ``docs`` and list each row's place and size, without its text."""
-    placed = write_shards(docs.select("doc_id", "text"), new_work_dir(docs.sparkSession, "shards"), n_shards, seed)
-    return placed.select(
+    written = write_shards(docs.select("doc_id", "text"), new_work_dir(docs.sparkSession, "shards"), n_shards, seed)
+    rows = written.select(
         "row.doc_id",
         row_bytes("row.text").alias("size"),
         F.crc32(F.coalesce("row.text", F.lit("")).cast("binary")).alias("text_crc32"),
-        F.lit("key").alias("law"),
         "shard",
-        "slot",
-        shard_of("row.doc_id", n_shards + 1, seed).alias("grown_shard"),
+        "bucket",
+        "place",
     )
+    return with_slots(rows).select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", shard_of("doc_id", n_shards + 1, seed).alias("grown_shard"))
