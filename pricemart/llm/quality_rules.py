@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.llm.texts import map_texts, texts_of
+from pricemart.session import materialize
 
 WHITE = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
+MOST_COUNTED = 100_000  # distinct words of a language that a task holds before it passes their counts on
 CLASSES = ("lower", "upper", "digit", "white", "mark", "symbol", "beyond ASCII")
 
 
@@ -111,9 +113,9 @@ def references(docs: DataFrame, rules: Rules) -> dict[str, Reference]:
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows() -> pa.RecordBatch:
-            keys = [(lang, *key) for lang, counter in counts.items() for key in counter.items()]
-            return pa.RecordBatch.from_arrays([pa.array([k[i] for k in keys], kind) for i, kind in enumerate((pa.string(), pa.binary(), pa.int64()))], names=["lang", "word", "n"])
+        def rows(lang: str) -> pa.RecordBatch:
+            counter = counts.pop(lang)
+            return pa.RecordBatch.from_arrays([pa.array([lang], pa.string()).take(pa.array(np.zeros(len(counter), np.int64))), pa.array(counter.keys(), pa.binary(), len(counter)), pa.array(counter.values(), pa.int64(), len(counter))], names=["lang", "word", "n"])
 
         counts: dict[str, Counter] = {}
         for batch in batches:
@@ -123,15 +125,16 @@ def references(docs: DataFrame, rules: Rules) -> dict[str, Reference]:
                 counter.update(data.split())
                 # No word holds a blank, so these keys cannot meet a word.
                 counter.update({b" %d" % i: int(n) for i, n in enumerate(class_counts(data)) if n})
-                if len(counter) > 300_000:
-                    yield rows()
-                    counts.clear()
-        yield rows()
-
-    summed = docs.where("lang IS NOT NULL").select("lang", "text").mapInArrow(count, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+                if len(counter) > MOST_COUNTED:
+                    yield rows(lang)
+        for lang in list(counts):
+            yield rows(lang)
+
+    counted = docs.where("lang IS NOT NULL").select("lang", "text").mapInArrow(count, "lang string, word binary, n long")
+    # Written, since it is read for the totals and again for the common words.
+    summed = materialize(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")), "word_counts")
     is_class = F.substring("word", 1, 1) == F.lit(b" ")
     total = F.sum(F.when(~is_class, F.col("n")))
-    # The counts are read twice, for the totals and for the common words; Spark reuses their exchange.
     totals = {r["lang"]: r["n"] or 0 for r in summed.groupBy("lang").agg(total.alias("n")).collect()}
     if not totals:
         return {}
