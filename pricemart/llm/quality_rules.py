@@ -115,7 +115,7 @@ def references(docs: DataFrame, rules: Rules) -> dict[str, Reference]:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(lang: str) -> pa.RecordBatch:
             counter = counts.pop(lang)
-            return pa.RecordBatch.from_arrays([pa.array([lang], pa.string()).take(pa.array(np.zeros(len(counter), np.int64))), pa.array(counter.keys(), pa.binary(), len(counter)), pa.array(counter.values(), pa.int64(), len(counter))], names=["lang", "word", "n"])
+            return pa.RecordBatch.from_arrays([pa.array([lang], pa.string()).take(pa.array(np.zeros(len(counter), np.int64))), pa.array(list(counter), pa.binary()), pa.array(list(counter.values()), pa.int64())], names=["lang", "word", "n"])
 
         counts: dict[str, Counter] = {}
         for batch in batches:
