@@ -22,8 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pricemart.llm.texts import small_batches
 from pricemart.session import materialize
 
+BLOCK_BYTES = 16 << 20
 SLICE = 512  # documents put together at a time
 GROUPS = "spark.sql.shuffle.partitions"
 
@@ -48,13 +50,24 @@ def load(vocabulary: str) -> Tokenizer:
     return tokenizer
 
 
+def joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in batches of about ``BLOCK_BYTES``: the larger, the fewer words repeat between them."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+        if sum(b.nbytes for b in held) >= BLOCK_BYTES:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _blocks(docs: DataFrame, n_groups: int) -> DataFrame:
     """One row for each batch of documents: their ids, word counts and word places, and the distinct words by group."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in joined(batches):
             texts = pc.fill_null(batch.column("text").cast(pa.large_string()), "")
             split = pc.ascii_split_whitespace(texts)
             coded = split.flatten().dictionary_encode()
@@ -78,7 +91,7 @@ def _blocks(docs: DataFrame, n_groups: int) -> DataFrame:
         ("parts", pa.list_(pa.struct([("group", pa.int32()), ("places", pa.binary()), ("words", pa.binary())]))),
     ])
     name = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"block string, doc_ids array<{name}>, n_words array<int>, text binary, parts array<struct<group: int, places: binary, words: binary>>")
+    return small_batches(docs).select("doc_id", "text").mapInArrow(run, f"block string, doc_ids array<{name}>, n_words array<int>, text binary, parts array<struct<group: int, places: binary, words: binary>>")
 
 
 def batch_type(docs: DataFrame) -> pa.DataType:

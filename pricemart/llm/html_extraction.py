@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricemart.llm.texts import texts_of
+from pricemart.llm.texts import small_batches, texts_of
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
@@ -187,7 +187,7 @@ def extract(pages: DataFrame) -> DataFrame:
     other free text, has the empty text. Pages without a host share a wrapper.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1))
-    known = pages.select("page_id", "url", "html", host.alias("host"))
+    known = small_batches(pages).select("page_id", "url", "html", host.alias("host"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricemart.llm.texts import held_out, map_texts, texts_of
+from pricemart.llm.texts import held_out, map_texts, small_batches, texts_of
 
 GRAM = 4  # bytes
 HASHES = (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35)  # odd multipliers, one slot each
@@ -56,7 +56,7 @@ def common_grams(docs: DataFrame, share: float) -> dict[str, np.ndarray]:
         for lang in list(texts):
             yield rows(lang)
 
-    counts = docs.select("lang", "text").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = small_batches(docs).select("lang", "text").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     common = counts.join(totals, "lang").where(F.col("n") >= share * F.col("total")).select("lang", "gram").collect()
     found: dict[str, list[int]] = {}

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricemart.llm.texts import map_texts, texts_of
+from pricemart.llm.texts import map_texts, small_batches, texts_of
 from pricemart.session import materialize
 
 WHITE = b" \t\n\x0b\x0c\r"
@@ -130,7 +130,7 @@ def references(docs: DataFrame, rules: Rules) -> dict[str, Reference]:
         for lang in list(counts):
             yield rows(lang)
 
-    counted = docs.where("lang IS NOT NULL").select("lang", "text").mapInArrow(count, "lang string, word binary, n long")
+    counted = small_batches(docs).where("lang IS NOT NULL").select("lang", "text").mapInArrow(count, "lang string, word binary, n long")
     # Written, since it is read for the totals and again for the common words.
     summed = materialize(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")), "word_counts")
     is_class = F.substring("word", 1, 1) == F.lit(b" ")
@@ -186,7 +186,7 @@ def keep_good(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns."""
     verdicts = judge(references(docs, rules), rules)
     place = list(FIELDS).index("kept")
-    return map_texts(docs.withColumn("_text", F.col("text")), lambda text: (verdicts(text)[place],), {"_kept": "boolean"}).where("_kept").select(*[F.col("_text").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])
+    return map_texts(docs, lambda text: (verdicts(text)[place],), {"_kept": "boolean"}, keep_text=True).where("_kept").drop("_kept")
 
 
 def apply_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:

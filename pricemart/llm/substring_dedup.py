@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricemart.llm.texts import texts_of
+from pricemart.llm.texts import small_batches, texts_of
 from pricemart.session import materialize
 
 CAPITALS = "".join(c for c in map(chr, range(0x530)) if c.isupper())  # Latin, Greek and Cyrillic
@@ -77,7 +77,7 @@ def _digests(docs: DataFrame, min_words: int) -> DataFrame:
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.xxhash64("text").alias("version"), "text").mapInArrow(run, f"doc_id {kind}, version long, a long, b int, start int, end int")
+    return small_batches(docs).select("doc_id", F.xxhash64("text").alias("version"), "text").mapInArrow(run, f"doc_id {kind}, version long, a long, b int, start int, end int")
 
 
 def repeated(docs: DataFrame, min_words: int = 25) -> DataFrame:

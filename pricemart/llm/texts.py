@@ -14,6 +14,19 @@ ARROW = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "boolean
 SLICE = 128
 
 
+# Rows that Spark hands to Python at a time. The default suits narrow rows; as many whole texts would fill an executor.
+BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1000
+
+
+def small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, in a session that passes at most ``BATCH_ROWS`` rows to Python at a time."""
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(BATCH)) <= BATCH_ROWS:
+        conf.set(BATCH, str(BATCH_ROWS))
+    return docs
+
+
 def texts_of(column: pa.Array) -> Iterator[str]:
     """Each text of an Arrow column, NULL as the empty text."""
     for start in range(0, len(column), SLICE):
@@ -21,14 +34,15 @@ def texts_of(column: pa.Array) -> Iterator[str]:
             yield text or ""
 
 
-def map_texts(docs: DataFrame, score: Callable[[str], tuple], fields: dict[str, str]) -> DataFrame:
+def map_texts(docs: DataFrame, score: Callable[[str], tuple], fields: dict[str, str], keep_text: bool = False) -> DataFrame:
     """Replace column ``text`` by ``fields``, computed from each whole text by ``score``.
 
-    The other columns pass through unchanged, NULLs included. A NULL text
-    counts as empty. No rows move between partitions.
+    The other columns pass through unchanged, NULLs included, and so does the
+    text with ``keep_text``. A NULL text counts as empty. No rows move between
+    partitions.
     """
-    rest = [c for c in docs.columns if c != "text"]
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*rest).schema] + [f"`{n}` {t}" for n, t in fields.items()])
+    rest = [c for c in docs.columns if c != "text" or keep_text]
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in rest] + [f"`{n}` {t}" for n, t in fields.items()])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -36,7 +50,7 @@ def map_texts(docs: DataFrame, score: Callable[[str], tuple], fields: dict[str,
             made = [pa.array([row[i] for row in rows], type=ARROW[kind]) for i, kind in enumerate(fields.values())]
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in rest] + made, names=[*rest, *fields])
 
-    return docs.select(*rest, "text").mapInArrow(run, schema)
+    return small_batches(docs).select(*[F.col(f"`{c}`") for c in docs.columns]).mapInArrow(run, schema)
 
 
 def remainder(doc_id: str, divisor: int) -> Column:
