@@ -120,6 +120,8 @@ def remove_repeated(docs: DataFrame, min_words: int = 25) -> DataFrame:
     opens = F.concat(F.array(F.lit(0)), F.col("_spans.end"))
     closes = F.concat(F.col("_spans.start"), F.array(F.char_length("text")))
     kept = F.array_join(F.zip_with(opens, closes, lambda a, b: F.col("text").substr(a + 1, b - a)), "")
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.trim(kept))
-    columns = {"text": text, "n_chars": F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.char_length(text).cast(docs.schema["n_chars"].dataType))} if "n_chars" in docs.columns else {"text": text}
-    return joined.select(*[columns.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
+    changed = joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.trim(kept)))
+    if "n_chars" in docs.columns:
+        # In a step of its own: the text is then built once and counted as it is.
+        changed = changed.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast(docs.schema["n_chars"].dataType)))
+    return changed.select(*[F.col(f"`{c}`") for c in docs.columns])
