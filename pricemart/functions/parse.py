@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A calendar date written YYYY-MM-DD, nothing else.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A decimal number with an optional sign and an optional dot fraction.
-DOT_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DOT_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Leading or trailing white space, as Python's str.strip() removes it.
-EDGE_SPACE_PATTERN = r"^\s+|\s+$"
+EDGE_SPACE_PATTERN = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -52,4 +52,4 @@ def strip_ws(c: str | Column) -> Column:
 
 def is_padded(c: str | Column) -> Column:
     """True when the text has leading or trailing white space."""
-    return _col(c).rlike(r"^\s|\s$")
+    return _col(c).rlike(EDGE_SPACE_PATTERN)

@@ -505,8 +505,8 @@ def schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The older layout lacks ``ingest_id`` and ``nom_commune``. Rows of the
     oldest ingest are loaded in that layout; both columns are then added (the
-    call is made twice: the second changes nothing), and the newest ingest's
-    rows are loaded with every column. Older rows read NULL in the new columns.
+    call is made twice: the second changes nothing), and the rows of
+    all later ingests are loaded with every column. Older rows read NULL in the new columns.
     """
     from pyspark.sql.types import StructType
 
@@ -514,17 +514,17 @@ def schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     from pricemart.schemas import SILVER_SCHEMA
 
     lines = tables.sale_lines(spark, data_dir)
-    bounds = lines.agg(F.min("ingest_id").alias("first"), F.max("ingest_id").alias("last")).first()
+    first = lines.agg(F.min("ingest_id")).first()[0]
     database = layers.new_warehouse(spark, "evolve")
     legacy_schema = StructType([SILVER_SCHEMA[c] for c in LEGACY_SILVER_COLUMNS])
     table = ScopedTable(f"`{database}`.`silver`", legacy_schema, ("dep", "annee"), scope=("dep", "annee"))
     table.ensure(spark)
     rows = silver.to_silver(lines)
-    table.append(spark, rows.where(F.col("ingest_id") == bounds["first"]).select(*LEGACY_SILVER_COLUMNS))
+    table.append(spark, rows.where(F.col("ingest_id") == first).select(*LEGACY_SILVER_COLUMNS))
     for _ in range(2):
         for column, data_type in (("ingest_id", "string"), ("nom_commune", "string")):
             table.ensure_column(spark, column, data_type)
-    table.append(spark, rows.where(F.col("ingest_id") == bounds["last"]))
+    table.append(spark, rows.where(F.col("ingest_id") > first))
     return layers.read_silver(spark, table)
 
 
@@ -536,7 +536,7 @@ def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from pricemart.streaming import jobs as streams
 
     schema = tables.sale_lines(spark, data_dir).schema
-    return streams.file_stream(spark, data_dir, schema, pattern=f"{tables.SALE_LINES}.parquet")
+    return streams.table_stream(spark, tables.table_path(data_dir, tables.SALE_LINES), schema)
 
 
 def streaming_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -578,7 +578,7 @@ def streaming_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root = new_work_dir(spark, "stream_bronze")
     schema = tables.raw_files(spark, data_dir).schema
-    stream = streams.file_stream(spark, data_dir, schema, pattern=f"{tables.RAW_FILES}.parquet")
+    stream = streams.table_stream(spark, tables.table_path(data_dir, tables.RAW_FILES), schema)
     streams.start_file_ingest(stream, f"{root}/bronze", f"{root}/checkpoint").awaitTermination()
     manifests, failures = streams.read_stream_manifests(spark, f"{root}/bronze")
     _report_failures(failures)

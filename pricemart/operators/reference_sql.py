@@ -425,7 +425,7 @@ SELECT ingest_id, file_year, count(*) AS n_rows,
        count(*) FILTER (WHERE date_mutation IS NULL) AS null_date,
        count(*) FILTER (WHERE date_mutation IS NOT NULL AND ({_ISO}) IS NULL) AS bad_date,
        count(*) FILTER (WHERE valeur_fonciere IS NULL) AS null_price,
-       count(*) FILTER (WHERE valeur_fonciere IS NOT NULL AND valeur_fonciere <> 'NaN'
+       count(*) FILTER (WHERE valeur_fonciere IS NOT NULL
                         AND NOT {_DOT.format(c='valeur_fonciere')}) AS bad_price,
        count(*) FILTER (WHERE surface_reelle_bati IS NULL) AS null_area,
        count(*) FILTER (WHERE {_DOT.format(c='surface_reelle_bati')} AND CAST(surface_reelle_bati AS DOUBLE) = 0) AS zero_area,

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pricemart.functions.joins import null_safe_join
 from pricemart.functions.parse import parse_dot_decimal, parse_iso_date
 from pricemart.functions.quantiles import approx_quantiles, nearest_rank_quantiles
+from pricemart.session import materialize
 
 HISTOGRAM_ORIGIN = 200.0
 HISTOGRAM_WIDTH = 250.0
@@ -119,8 +120,10 @@ def consecutive_pairs(sales: DataFrame, chunks: int | None = None) -> DataFrame:
     sale) per chunk. Every window therefore holds at most one chunk.
     """
     n = chunks or max(1, sales.sparkSession.sparkContext.defaultParallelism)
-    ranged = sales.repartitionByRange(n, "id_parcelle", "sale_date", "id_mutation").withColumn(
-        "_chunk", F.spark_partition_id()
+    # Written once: both readers below must see the same chunk borders.
+    ranged = materialize(
+        sales.repartitionByRange(n, "id_parcelle", "sale_date", "id_mutation").withColumn("_chunk", F.spark_partition_id()),
+        "sale_chunks",
     )
     order = ["sale_date", "id_mutation"]
     w = Window.partitionBy("id_parcelle", "_chunk").orderBy(*order)

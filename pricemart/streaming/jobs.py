@@ -53,6 +53,12 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A streaming DataFrame of a Parquet table that is one file or a folder of files."""
+    # As a pattern, the path may name either; a plain path must be a folder.
+    return spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:

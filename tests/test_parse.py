@@ -48,3 +48,14 @@ def test_scope_filter_reaches_the_scan(spark, tiny):
     lines = tables.sale_lines(spark, tiny).where((F.col("ingest_id") == "x") & (F.col("file_year") == 2024))
     plan = silver.to_silver(lines)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "ingest_id" in plan.split("PushedFilters")[1]
+
+
+def test_white_space_and_line_ends(spark):
+    from pyspark.sql import functions as F
+
+    from pricemart.functions.parse import parse_dot_decimal, parse_iso_date, strip_ws
+
+    row = spark.createDataFrame([("100\n", "2024-01-01\n", " 40 ")], "n string, d string, s string").select(
+        parse_dot_decimal("n"), parse_iso_date("d"), strip_ws(F.col("s"))
+    ).first()
+    assert tuple(row) == (None, None, "40")
