@@ -13,8 +13,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemart.operators import analyses, audits, gold, models, sales, silver, views
+from pricemart.operators import analyses, audits, comparables, gold, models, sales, silver, views
 from pricemart.plans import bronze, layers, runs
+from pricemart.plans.tables import ScopedTable
+from pricemart.schemas import SERVING_COLUMNS
 from pricemart.session import materialize, new_work_dir
 from pricemart.sources import rawfiles, tables
 
@@ -331,6 +333,16 @@ def trend_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 # Audits of lines and runs
 # ---------------------------------------------------------------------------
 
+def market_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and price quartiles for every combination of place, year and type, totals included."""
+    return analyses.market_cube(valid_rows(spark, data_dir))
+
+
+def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every located sale against the median of its five nearest comparable earlier sales."""
+    return comparables.comparable_sales(tables.sale_lines(spark, data_dir))
+
+
 def ingest_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per fetched file and lines kept per department."""
     return audits.ingest_row_counts(tables.sale_lines(spark, data_dir))
@@ -468,10 +480,49 @@ def repeat_parcel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every requested ingest run end to end; return the final serving table."""
-    result = runs.apply_runs(spark, tables.ingest_runs(spark, data_dir), tables.sale_lines(spark, data_dir))
+    result = runs.apply_runs(
+        spark, tables.ingest_runs(spark, data_dir), tables.sale_lines(spark, data_dir), source=tables.table_path(data_dir, tables.SALE_LINES)
+    )
     return result.serving
 
 
+def gold_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold of every requested run, written under the run's own location."""
+    return runs.gold_by_location(spark, tables.ingest_runs(spark, data_dir), tables.sale_lines(spark, data_dir))
+
+
+def _load_all_layers(spark: SparkSession, lines: DataFrame, label: str) -> tuple[ScopedTable, ScopedTable, ScopedTable]:
+    """Silver, gold and serving tables of a new database, filled in this order from ``lines``."""
+    database = layers.new_warehouse(spark, label)
+    silver_t, gold_t, serving_t = layers.silver_table(database), layers.gold_table(database), layers.serving_table(database)
+    layers.load_silver(spark, silver_t, silver.to_silver(lines))
+    layers.build_gold(spark, layers.read_silver(spark, silver_t), gold_t)
+    layers.load_serving(spark, layers.read_gold(spark, gold_t), serving_t)
+    return silver_t, gold_t, serving_t
+
+
+def expire_superseded_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill all layers, remove the loads that later ingests replaced, and return what silver keeps."""
+    silver_t, gold_t, serving_t = _load_all_layers(spark, tables.sale_lines(spark, data_dir), "retention")
+    runs.expire_superseded(spark, silver_t, [serving_t, gold_t])
+    return layers.read_silver(spark, silver_t)
+
+
+def downloads_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the downloaded files through bronze, silver and gold; return the serving table.
+
+    Records without a department have no bronze file but are sale lines too,
+    so silver reads the records of the downloads themselves.
+    """
+    files = tables.raw_files(spark, data_dir)
+    _, failures = bronze.raw_to_bronze(spark, files, new_work_dir(spark, "bronze"))
+    _report_failures(failures)
+    serving_t = _load_all_layers(spark, rawfiles.sale_lines(files), "downloads")[2]
+    serving = layers.read_serving(spark, serving_t)
+    views.print_counts(serving)
+    return serving
+
+
 def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold without the newest ingest, then refresh only that ingest's scopes.
 
@@ -510,7 +561,6 @@ def schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pyspark.sql.types import StructType
 
-    from pricemart.plans.tables import ScopedTable
     from pricemart.schemas import SILVER_SCHEMA
 
     lines = tables.sale_lines(spark, data_dir)
@@ -528,6 +578,27 @@ def schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.read_silver(spark, table)
 
 
+def serving_schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a serving table without ingest ids and departments up to date, then load the later ingests.
+
+    Rows of the oldest ingest are stored in the older layout and read NULL in
+    both columns afterwards. Adding the columns twice changes nothing.
+    """
+    rows = views.conform_serving(exact_monthly_rows(spark, data_dir)).select(*SERVING_COLUMNS)
+    rows = materialize(rows, "serving_rows")
+    first = rows.agg(F.min("ingest_id")).first()[0]
+    table = layers.serving_table(layers.new_warehouse(spark, "evolve_serving"))
+    older = [c for c in SERVING_COLUMNS if c not in ("ingest_id", "dep")]
+    table.schema = rows.select(*older).schema
+    table.ensure(spark)
+    table.append(spark, rows.where(F.col("ingest_id") == first).select(*older))
+    for _ in range(2):
+        for column in ("ingest_id", "dep"):
+            table.ensure_column(spark, column, "string")
+    table.append(spark, rows.where(F.col("ingest_id") > first))
+    return layers.read_serving(spark, table)
+
+
 # ---------------------------------------------------------------------------
 # Streaming
 # ---------------------------------------------------------------------------
@@ -555,7 +626,7 @@ def streaming_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root = new_work_dir(spark, "stream_counts")
     streams.start_monthly_counts(_line_stream(spark, data_dir), f"{root}/counts", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/counts/latest").select("ingest_id", "dep", "annee", "mois", "nb_ventes")
+    return streams.read_monthly_counts(spark, f"{root}/counts")
 
 
 def streaming_monthly_gold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricemart.functions.joins import broadcast_if_small, null_safe_join
-from pricemart.functions.quantiles import weighted_quantiles
+from pricemart.functions.quantiles import nearest_rank_quantiles, weighted_quantiles
+from pricemart.operators.views import latest_per_scope
+from pricemart.session import materialize
 
 SPIKE_THRESHOLD = 0.1
 TOP_N = 10
-# Saved filters without any condition each repeat the whole monthly view.
-MAX_UNFILTERED_SLICES = 1000
+CUBE_KEY = ["dep", "code_commune", "annee", "type_local"]
 
 
 def price_trend(current_month_bi: DataFrame) -> DataFrame:
@@ -71,8 +72,8 @@ def slice_market(current_month: DataFrame, slices: DataFrame) -> DataFrame:
     nothing; matching is exact (case and spaces matter). Each slice is joined
     on equality through its most selective listed field (communes, else types,
     else years), and the other lists are checked on the joined rows, so rows are
-    never compared with every slice. A slice without any list matches every
-    row. Repeated list values do not repeat rows.
+    never compared with every slice. A slice without any list lists every year,
+    and so matches every row. Repeated list values do not repeat rows.
     """
     s = slices.select(
         "slice_id",
@@ -93,7 +94,8 @@ def slice_market(current_month: DataFrame, slices: DataFrame) -> DataFrame:
         "prix_m2_p25",
         "prix_m2_p75",
     ]
-    rows = current_month.select(*cols)
+    rows = materialize(current_month.select(*cols), "current_months")
+    every_year = rows.agg(F.collect_set("annee").alias("every_year"))
 
     def other_lists_match(check_types: bool, check_years: bool) -> F.Column:
         cond = F.lit(True)
@@ -112,25 +114,14 @@ def slice_market(current_month: DataFrame, slices: DataFrame) -> DataFrame:
         )
     )
     by_year = broadcast_if_small(
-        s.where(F.col("communes").isNull() & F.col("types").isNull() & F.col("years").isNotNull()).select(
-            "slice_id", F.explode("years").alias("annee")
-        )
+        s.where(F.col("communes").isNull() & F.col("types").isNull())
+        .join(F.broadcast(every_year))
+        .select("slice_id", F.explode(F.coalesce("years", "every_year")).alias("annee"))
     )
     a = rows.join(by_commune, on="code_commune").where(other_lists_match(True, True)).select("slice_id", *cols)
     b = rows.join(by_type, on="type_local").where(other_lists_match(False, True)).select("slice_id", *cols)
     c = rows.join(by_year, on="annee").select("slice_id", *cols)
-    out = a.unionByName(b).unionByName(c)
-    # A slice with no condition selects every row. Its id is attached to each
-    # row directly (the ids of saved filters are few, checked below), so no
-    # join pairs rows with slices.
-    unfiltered = s.where(F.col("communes").isNull() & F.col("types").isNull() & F.col("years").isNull())
-    ids = [r.slice_id for r in unfiltered.select("slice_id").limit(MAX_UNFILTERED_SLICES + 1).collect()]
-    if len(ids) > MAX_UNFILTERED_SLICES:
-        raise ValueError(f"more than {MAX_UNFILTERED_SLICES} saved filters without any condition")
-    if ids:
-        every = rows.select(F.explode(F.array(*[F.lit(i).cast("long") for i in ids])).alias("slice_id"), *cols)
-        out = out.unionByName(every)
-    return out
+    return a.unionByName(b).unionByName(c)
 
 
 def commune_growth(year_current: DataFrame) -> DataFrame:
@@ -297,3 +288,27 @@ def sales_per_inhabitant(current_month: DataFrame, communes: DataFrame) -> DataF
     return out.select(
         "dep", "code_commune", "nom_reference", "annee", "nb_ventes", "population", rate.alias("sales_per_1000")
     )
+
+
+def market_cube(valid: DataFrame) -> DataFrame:
+    """Sales and price-per-m² quartiles for every combination of place, year and property type.
+
+    Place is everywhere, a department, or a department's commune; year and
+    type are all or one each. NULL stands for all, so a missing type is the
+    empty text. Each department and year counts under its latest ingest.
+    Quartiles rank the sales themselves, so no total is a median of medians.
+    """
+    current = latest_per_scope(valid).select(
+        "dep", "code_commune", "annee", F.coalesce("type_local", F.lit("")).alias("type_local"), "prix_m2"
+    )
+    places = [(None, None), ("dep", None), ("dep", "code_commune")]
+    groups = [
+        F.struct(*[(F.col(c) if c else F.lit(None).cast(current.schema[name].dataType)).alias(name) for name, c in zip(CUBE_KEY, (*place, year, kind))])
+        for place in places
+        for year in (None, "annee")
+        for kind in (None, "type_local")
+    ]
+    members = current.select(F.explode(F.array(*groups)).alias("g"), "prix_m2").select("g.*", "prix_m2")
+    names = ["prix_m2_p25", "prix_m2_median", "prix_m2_p75"]
+    found = nearest_rank_quantiles(members, CUBE_KEY, "prix_m2", names=names, count_name="nb_ventes")
+    return found.select(*CUBE_KEY, "nb_ventes", "prix_m2_median", "prix_m2_p25", "prix_m2_p75")

@@ -228,7 +228,7 @@ LATEST_INGEST = _with(*_MONTH) + """
 SELECT max(ingest_id) AS ingest_id FROM month_view HAVING max(ingest_id) IS NOT NULL"""
 
 VIEW_YEAR_CURRENT = _with(*_MONTH, _YEAR_VIEW) + """
-SELECT dep, ingest_id, nom_commune, code_commune, annee, type_local, nb_ventes_year,
+SELECT dep, nom_commune, code_commune, ingest_id, annee, type_local, nb_ventes_year,
        prix_m2_median_year, prix_m2_p25_year, prix_m2_p75_year
 FROM year_view WHERE ingest_id = (SELECT max(ingest_id) FROM month_view)"""
 
@@ -572,7 +572,86 @@ FROM seq WHERE first_mutation IS NOT NULL"""
 FILE_CHECKSUM = """
 SELECT file_id, CAST(octet_length(content) AS BIGINT) AS size_bytes, sha256(content) AS sha256 FROM raw_files"""
 
+MARKET_CUBE = _with(*_BASE) + """,
+current_sales AS (
+    SELECT v.dep, v.code_commune, v.annee, coalesce(v.type_local, '') AS type_local, v.prix_m2
+    FROM valid v JOIN (SELECT dep, annee, max(ingest_id) AS ingest_id FROM valid GROUP BY ALL) l
+      ON v.dep IS NOT DISTINCT FROM l.dep AND v.annee = l.annee AND v.ingest_id = l.ingest_id
+)
+SELECT dep, code_commune, annee, type_local, count(*) AS nb_ventes,
+       list_sort(list(prix_m2))[CAST(ceil(0.5 * count(*)) AS BIGINT)] AS prix_m2_median,
+       list_sort(list(prix_m2))[CAST(ceil(0.25 * count(*)) AS BIGINT)] AS prix_m2_p25,
+       list_sort(list(prix_m2))[CAST(ceil(0.75 * count(*)) AS BIGINT)] AS prix_m2_p75
+FROM current_sales
+GROUP BY GROUPING SETS (
+    (), (annee), (type_local), (annee, type_local),
+    (dep), (dep, annee), (dep, type_local), (dep, annee, type_local),
+    (dep, code_commune), (dep, code_commune, annee), (dep, code_commune, type_local), (dep, code_commune, annee, type_local)
+)"""
+
+COMPARABLE_SALES = f"""
+WITH typed AS (
+    SELECT DISTINCT ON (ingest_id, file_year, line_no) ingest_id, file_year, line_no, id_mutation, type_local, {_ISO} AS sold,
+           CASE WHEN {_DOT.format(c='valeur_fonciere')} THEN CAST(valeur_fonciere AS DOUBLE) END AS price,
+           CASE WHEN {_DOT.format(c='surface_reelle_bati')} THEN CAST(surface_reelle_bati AS DOUBLE) END AS area,
+           CASE WHEN {_DOT.format(c='longitude')} THEN CAST(longitude AS DOUBLE) END AS lon,
+           CASE WHEN {_DOT.format(c='latitude')} THEN CAST(latitude AS DOUBLE) END AS lat
+    FROM dvf_lines
+),
+usable AS (
+    SELECT *, price / area AS prix_m2 FROM typed
+    WHERE sold IS NOT NULL AND area > 0 AND price / area > 200 AND price / area < 20000
+      AND type_local IS NOT NULL AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
+),
+subject AS (SELECT * FROM usable QUALIFY ingest_id = max(ingest_id) OVER (PARTITION BY id_mutation)),
+pair AS (
+    SELECT s.ingest_id, s.file_year, s.line_no, c.id_mutation AS other, c.file_year AS fy, c.line_no AS ln, c.prix_m2,
+           2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(s.lat - c.lat) / 2), 2)
+               + cos(radians(s.lat)) * cos(radians(c.lat)) * pow(sin(radians(s.lon - c.lon) / 2), 2)))) AS km
+    FROM subject s JOIN subject c
+      ON s.type_local = c.type_local AND s.id_mutation <> c.id_mutation
+     AND date_diff('day', c.sold, s.sold) BETWEEN 1 AND 365 AND 5 * c.area BETWEEN 4 * s.area AND 6 * s.area
+),
+first_line AS (
+    SELECT * FROM pair WHERE km <= 10
+    QUALIFY row_number() OVER (PARTITION BY ingest_id, file_year, line_no, other ORDER BY km, fy, ln) = 1
+),
+nearest AS (
+    SELECT * FROM first_line
+    QUALIFY row_number() OVER (PARTITION BY ingest_id, file_year, line_no ORDER BY km, other) <= 5
+),
+estimate AS (
+    SELECT ingest_id, file_year, line_no, count(*) AS n, list_sort(list(prix_m2))[CAST(ceil(count(*) / 2) AS BIGINT)] AS estimate_m2
+    FROM nearest GROUP BY ALL
+)
+SELECT ingest_id, file_year, line_no, id_mutation, prix_m2, CAST(coalesce(n, 0) AS INTEGER) AS n_comparables,
+       estimate_m2, prix_m2 / estimate_m2 - 1 AS gap
+FROM subject LEFT JOIN estimate USING (ingest_id, file_year, line_no)"""
+
+EXPIRE_SUPERSEDED_SCOPES = _with(_SILVER) + """
+SELECT * FROM silver QUALIFY ingest_id = max(ingest_id) OVER (PARTITION BY dep, annee)"""
+
+GOLD_BY_LOCATION = _with(*_BASE, _MONTHLY) + f""",
+live AS (
+    SELECT ingest_id, coalesce(gold_prefix, 'gold/m_price_m2_commune_month') AS gold_prefix, departments, unnest(years) AS annee
+    FROM ingest_runs WHERE NOT dry_run
+),
+present AS (
+    SELECT DISTINCT ingest_id, file_year AS annee, {_STRIP.format(c='code_departement')} AS dep FROM dvf_lines
+),
+req AS (
+    SELECT gold_prefix, ingest_id, unnest(departments) AS dep, annee FROM live WHERE departments IS NOT NULL
+    UNION
+    SELECT gold_prefix, ingest_id, dep, annee FROM live JOIN present USING (ingest_id, annee)
+    WHERE departments IS NULL AND dep <> ''
+)
+SELECT gold_prefix, m.* FROM monthly m JOIN req r ON m.ingest_id = r.ingest_id AND m.dep = r.dep AND m.annee = r.annee"""
+
 _ALL = {
+    "market_cube": MARKET_CUBE,
+    "comparable_sales": COMPARABLE_SALES,
+    "expire_superseded_scopes": EXPIRE_SUPERSEDED_SCOPES,
+    "gold_by_location": GOLD_BY_LOCATION,
     "bronze_to_silver": BRONZE_TO_SILVER,
     "silver_rejects": SILVER_REJECTS,
     "dedup_sales": DEDUP_SALES,

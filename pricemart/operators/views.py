@@ -100,9 +100,9 @@ def view_year_current(year_rows: DataFrame, month_rows: DataFrame) -> DataFrame:
         year_rows.join(F.broadcast(latest), F.col("ingest_id") == F.col("_latest"), "left_semi")
         .select(
             "dep",
-            "ingest_id",
             "nom_commune",
             "code_commune",
+            "ingest_id",
             "annee",
             "type_local",
             "nb_ventes_year",
@@ -164,3 +164,11 @@ def validate_counts(serving: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .orderBy(F.col("dep").asc_nulls_first(), F.col("annee").asc_nulls_first())
     )
+
+
+def print_counts(serving: DataFrame) -> DataFrame:
+    """The post-load check: print the serving rows of each department and year, and return them."""
+    counts = validate_counts(serving)
+    for r in counts.collect():
+        print(f"validate dep={r['dep']} annee={r['annee']} n_rows={r['n_rows']}")
+    return counts

@@ -24,7 +24,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pricemart.schemas import (
     GOLD_PARTITIONS,
@@ -226,6 +226,12 @@ def gold_table(database: str, name: str = "gold") -> ScopedTable:
     return ScopedTable(f"`{database}`.`{name}`", GOLD_SCHEMA, GOLD_PARTITIONS)
 
 
+def located_gold_table(database: str, name: str = "gold") -> ScopedTable:
+    """Gold with a folder for each location that runs ask for, then per year and department."""
+    schema = StructType([*GOLD_SCHEMA.fields, StructField("gold_prefix", StringType())])
+    return ScopedTable(f"`{database}`.`{name}`", schema, ("gold_prefix", *GOLD_PARTITIONS), scope=("gold_prefix", *SCOPE))
+
+
 def serving_table(database: str, name: str = "serving") -> ScopedTable:
     """Serving rows, partitioned by year and month, sorted by commune code and type."""
     return ScopedTable(f"`{database}`.`{name}`", SERVING_SCHEMA, SERVING_PARTITIONS, sort_within=SERVING_SORT)

@@ -19,7 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from pricemart.functions.joins import broadcast_if_small, null_safe_join
 from pricemart.operators import gold, silver
@@ -113,17 +113,27 @@ def monthly_counts(stream: DataFrame) -> DataFrame:
 
 
 def start_monthly_counts(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep a Parquet snapshot of the running counts, rewritten after every batch."""
+    """Keep a Parquet snapshot of the running counts, written once after every batch.
+
+    Two folders take turns, so the last whole snapshot stays readable while the
+    next one is written.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
-        # The latest complete snapshot is what readers want.
-        batch.write.mode("overwrite").parquet(os.path.join(sink, "latest"))
+        stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        stamped.write.mode("overwrite").parquet(os.path.join(sink, f"turn={batch_id % 2}"))
 
     writer = monthly_counts(stream).writeStream.outputMode("complete").foreachBatch(write)
     return _run(writer, checkpoint, available_now)
 
 
+def read_monthly_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """The newest whole snapshot that ``start_monthly_counts`` wrote."""
+    kept = spark.read.parquet(sink)
+    newest = kept.agg(F.max("batch_id").alias("batch_id"))
+    return kept.join(F.broadcast(newest), on="batch_id", how="left_semi").select("ingest_id", "dep", "annee", "mois", "nb_ventes")
+
+
 # ---------------------------------------------------------------------------
 # Monthly statistics kept current
 # ---------------------------------------------------------------------------
@@ -138,30 +148,38 @@ def start_monthly_gold(
     """Maintain the exact monthly statistics while lines arrive.
 
     Each batch appends its in-band silver rows to an accumulated Parquet folder
-    partitioned by scope and batch (a replayed batch replaces its own
-    partitions) and recomputes only the scopes it touched, reading just their
-    partitions, so the result never depends on arrival order or batch sizes.
+    partitioned by month and batch (a replayed batch replaces its own
+    partitions) and recomputes only the months it touched, reading just their
+    partitions; the scopes' other months are taken over from gold. So the
+    result never depends on arrival order or batch sizes.
     """
-    acc_schema = StructType([*SILVER_SCHEMA.fields, StructField("batch_id", LongType())])
+    acc_schema = StructType([*SILVER_SCHEMA.fields, StructField("mois", IntegerType()), StructField("batch_id", LongType())])
+    month = [*SCOPE, "mois"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         s = silver.to_silver(batch)
         price = gold.price_per_m2()
         kept = s.where(gold.has_valid_measures(s) & (price > F.lit(gold.PRICE_M2_LOW)) & (price < F.lit(gold.PRICE_M2_HIGH)))
-        kept = materialize(kept.withColumn("batch_id", F.lit(batch_id).cast("long")), "stream_batch")
+        kept = materialize(kept.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("mois", F.month("date_mutation")), "stream_batch")
         (
             kept.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ingest_id", "dep", "annee", "batch_id")
+            .partitionBy("annee", "mois", "batch_id")
             .parquet(accumulated)
         )
-        touched = kept.select(*SCOPE).distinct()
-        if touched.isEmpty():
+        touched = materialize(kept.select(*month).distinct(), "touched_months")
+        # The calendar months prune the stored partitions before the join.
+        calendar = F.col("annee") * 12 + F.col("mois")
+        months = [r[0] for r in touched.select(calendar).distinct().collect()]
+        if not months:
             return
-        stored = spark.read.schema(acc_schema).parquet(accumulated).drop("batch_id")
-        scope_rows = null_safe_join(stored, broadcast_if_small(touched), list(SCOPE), "left_semi")
-        layers.build_gold(spark, scope_rows, gold_t, scopes=touched)
+        stored = spark.read.schema(acc_schema).parquet(accumulated).where(calendar.isin(months)).drop("batch_id")
+        fresh = gold.silver_to_gold_rows(null_safe_join(stored, broadcast_if_small(touched), month, "left_semi").drop("mois"))
+        scopes = touched.select(*SCOPE).distinct()
+        others = null_safe_join(layers.read_gold(spark, gold_t), broadcast_if_small(scopes), list(SCOPE), "left_semi")
+        others = null_safe_join(others, broadcast_if_small(touched), month, "left_anti")
+        gold_t.replace_scopes(spark, fresh.unionByName(others), scopes)
 
     writer = stream.writeStream.foreachBatch(write)
     return _run(writer, checkpoint, available_now)
@@ -209,13 +227,13 @@ def watermarked_monthly_counts(stream: DataFrame, lateness: str = "31 days") ->
     The event time is the first day of the sale month. Once the watermark (the
     latest month seen minus ``lateness``) passes a month, its count is emitted
     once and later lines for it are dropped. Repeats of a sale within the
-    watermark are counted once.
+    watermark are counted once, also when a later ingest publishes it again.
     """
     s = silver.to_silver(stream)
     price = gold.price_per_m2()
     kept = s.where(gold.has_valid_measures(s) & (price > F.lit(gold.PRICE_M2_LOW)) & (price < F.lit(gold.PRICE_M2_HIGH)))
     timed = kept.withColumn("month_start", F.date_trunc("month", F.col("date_mutation").cast("timestamp")))
-    deduped = timed.withWatermark("month_start", lateness).dropDuplicatesWithinWatermark(list(SALE_KEY))
+    deduped = timed.withWatermark("month_start", lateness).dropDuplicatesWithinWatermark([c for c in SALE_KEY if c != "ingest_id"])
     return deduped.groupBy("dep", "month_start").agg(F.count(F.lit(1)).alias("nb_ventes"))
 
 

@@ -18,6 +18,8 @@ WRITERS = {
     "silver_append",
     "silver_overwrite_partitions",
     "apply_ingest_runs",
+    "gold_by_location",
+    "expire_superseded_scopes",
     "incremental_gold_refresh",
     "streaming_line_dedup",
     "streaming_monthly_counts",

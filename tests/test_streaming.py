@@ -56,7 +56,7 @@ def test_line_dedup_and_counts(spark, tiny, scratch):
     assert out.count() == lines.select("ingest_id", "file_year", "line_no").distinct().count()
     sink2, ck2 = os.path.join(scratch, "counts"), os.path.join(scratch, "ck2")
     streams.start_monthly_counts(streams.file_stream(spark, src, schema, max_files_per_trigger=1), sink2, ck2).awaitTermination()
-    got = sorted(map(tuple, spark.read.parquet(os.path.join(sink2, "latest")).select("ingest_id", "dep", "annee", "mois", "nb_ventes").collect()), key=repr)
+    got = sorted(map(tuple, streams.read_monthly_counts(spark, sink2).collect()), key=repr)
     valid = gold.valid_sales(gold.dedup_sales(silver.to_silver(lines)))
     want = valid.groupBy("ingest_id", "dep", "annee", "mois").agg(F.count(F.lit(1)).alias("nb_ventes"))
     assert got == sorted(map(tuple, want.collect()), key=repr)

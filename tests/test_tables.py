@@ -1,5 +1,11 @@
 """Writes: append, partition overwrite, scope replacement, serving reloads, schema evolution."""
 
+import csv
+import glob
+import gzip
+import hashlib
+import io
+
 from pyspark.sql import functions as F
 
 from pricemart.operators import gold, silver
@@ -97,6 +103,21 @@ def test_incremental_refresh_touches_only_the_new_ingest(spark, tiny):
     assert {r.ingest_id for r in logged.collect()} == {newest}
 
 
+def _check_manifests(spark, root):
+    """Each bronze file has one manifest with its own size, digest and counts."""
+    from pricemart.plans import runs
+
+    stored = {}
+    for path in glob.glob(root.removeprefix("file:") + "/**/*.csv.gz", recursive=True):
+        data = open(path, "rb").read()
+        records = list(csv.reader(io.StringIO(gzip.decompress(data).decode(), newline="")))
+        stored[hashlib.sha256(data).hexdigest()] = (len(data), len(records) - 1)
+    manifests = runs.read_manifests(spark, root).collect()
+    assert {r.dep_sha256: (int(r.dep_size_bytes), int(r.kept_rows)) for r in manifests} == stored
+    assert len(manifests) == len(stored) > 100
+    assert all(r.ingest_id and r.year and r.dep and r.generated_utc and int(r.total_rows_scanned) >= int(r.kept_rows) for r in manifests)
+
+
 def test_applying_runs_twice_converges(spark, tiny):
     from pricemart.plans import runs
 
@@ -104,7 +125,92 @@ def test_applying_runs_twice_converges(spark, tiny):
     requests = tables.ingest_runs(spark, tiny)
     db = layers.new_warehouse(spark, "t_runs")
     first = frames.normalized(runs.apply_runs(spark, requests, lines, database=db).serving.collect())
+    # A later call for one run keeps the manifests of the others.
+    one = requests.where(~F.col("dry_run")).orderBy("requested_at").limit(1)
+    runs.apply_runs(spark, one, lines, database=db)
+    root = spark.sql(f"DESCRIBE DATABASE `{db}`").where("info_name = 'Location'").first()["info_value"] + "/bronze"
+    _check_manifests(spark, root)
     again = runs.apply_runs(spark, requests, lines, database=db)
     assert frames.normalized(again.serving.collect()) == first
     # Append-mode requests add silver rows again, which gold counts once.
     assert again.validation.count() > 0
+
+
+def test_expired_scopes_leave_all_layers(spark, tiny):
+    from pricemart import jobs
+    from pricemart.plans import runs
+
+    silver_t, gold_t, serving_t = jobs._load_all_layers(spark, tables.sale_lines(spark, tiny), "t_retention")
+    before = {t.name: t.read(spark).count() for t in (gold_t, serving_t)}
+    removed = {tuple(r) for r in runs.expire_superseded(spark, silver_t, [serving_t, gold_t]).collect()}
+    assert removed
+    for t in (silver_t, gold_t, serving_t):
+        left = {tuple(r) for r in t.read(spark).select("ingest_id", "dep", "annee").distinct().collect()}
+        assert left and not left & removed
+    assert all(0 < t.read(spark).count() < before[t.name] for t in (gold_t, serving_t))
+    assert runs.expire_superseded(spark, silver_t, [serving_t, gold_t]).count() == 0
+
+
+def test_rewritten_location_is_emptied(spark):
+    from pricemart.plans import runs
+    from pricemart.plans.tables import located_gold_table
+
+    # Made-up sale requested under two locations, then gone from one of them.
+    sale = silver.to_silver(
+        spark.createDataFrame(
+            [("2024-03-01", "200000", "40001", "Village", "Maison", "100", "40", A, 2024)],
+            "date_mutation string, valeur_fonciere string, code_commune string, nom_commune string, type_local string, "
+            "surface_reelle_bati string, code_departement string, ingest_id string, file_year int",
+        )
+    )
+    asked = spark.createDataFrame([("x/y", A, "40", 2024), ("", A, "40", 2024)], "gold_prefix string, ingest_id string, dep string, annee int")
+    table = located_gold_table(layers.new_warehouse(spark, "t_located"))
+    runs.write_located_gold(spark, sale, asked, table)
+    assert {r.gold_prefix for r in runs.read_located_gold(spark, table).collect()} == {"x/y", ""}
+    runs.write_located_gold(spark, sale.where(F.lit(False)), asked.where("gold_prefix = ''"), table)
+    assert [r.gold_prefix for r in runs.read_located_gold(spark, table).collect()] == ["x/y"]
+
+
+def test_serving_schema_evolution(spark, tiny):
+    from pricemart import jobs
+    from pricemart.schemas import SERVING_COLUMNS
+
+    full, out = jobs.gold_to_serving(spark, tiny), jobs.serving_schema_evolve(spark, tiny)
+    first = full.agg(F.min("ingest_id")).first()[0]
+    new = [c for c in SERVING_COLUMNS if c not in ("ingest_id", "dep")]
+    older = out.where(F.col("ingest_id").isNull() & F.col("dep").isNull())
+    assert frames.normalized(older.select(*new).collect()) == frames.normalized(full.where(F.col("ingest_id") == first).select(*new).collect())
+    later = F.col("ingest_id") > first
+    assert frames.normalized(out.where(later).collect()) == frames.normalized(full.where(later).collect())
+
+
+def test_many_slices_without_conditions(spark):
+    from pricemart.operators import analyses
+
+    # Made-up monthly rows; every slice without a list matches all of them.
+    rows = spark.createDataFrame(
+        [("40", A, "40001", "Village", year, 3, "Maison", 2, 1.0, 1.0, 1.0) for year in (2023, 2024)],
+        "dep string, ingest_id string, code_commune string, nom_commune string, annee int, mois int, type_local string, "
+        "nb_ventes long, prix_m2_median double, prix_m2_p25 double, prix_m2_p75 double",
+    )
+    slices = spark.range(1500).selectExpr("id AS slice_id", "CAST(NULL AS array<string>) communes", "CAST(NULL AS array<string>) types", "CAST(NULL AS array<int>) years")
+    assert analyses.slice_market(rows, slices).groupBy("slice_id").count().where("count = 2").count() == 1500
+
+
+def test_downloads_reach_serving(spark, tiny):
+    from pricemart import jobs
+    from pricemart.operators.views import conform_serving
+    from pricemart.schemas import DEPARTMENT_HEADER_CANDIDATES, SERVING_COLUMNS
+
+    names = ("date_mutation", "valeur_fonciere", "code_commune", "nom_commune", "type_local", "surface_reelle_bati")
+    lines = []
+    for f in tables.raw_files(spark, tiny).collect():
+        if not f.content:
+            continue
+        records = csv.DictReader(io.StringIO(gzip.decompress(f.content).decode(errors="replace"), newline=""))
+        dep = next((c for c in DEPARTMENT_HEADER_CANDIDATES if c in (records.fieldnames or [])), None)
+        if dep:
+            lines += [(*[r.get(c) or None for c in (dep, *names)], f.ingest_id, f.file_year) for r in records]
+    frame = spark.createDataFrame(lines, ", ".join(f"{c} string" for c in ("code_departement", *names, "ingest_id")) + ", file_year int")
+    want = conform_serving(gold.silver_to_gold_rows(silver.to_silver(frame))).select(*SERVING_COLUMNS)
+    assert lines and frames.normalized(jobs.downloads_to_serving(spark, tiny).collect()) == frames.normalized(want.collect())
