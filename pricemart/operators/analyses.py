@@ -302,13 +302,13 @@ def market_cube(valid: DataFrame) -> DataFrame:
         "dep", "code_commune", "annee", F.coalesce("type_local", F.lit("")).alias("type_local"), "prix_m2"
     )
     places = [(None, None), ("dep", None), ("dep", "code_commune")]
+    combinations = [(*place, year, kind) for place in places for year in (None, "annee") for kind in (None, "type_local")]
+    # Numbered, so that sales without a department never mix with the totals.
     groups = [
-        F.struct(*[(F.col(c) if c else F.lit(None).cast(current.schema[name].dataType)).alias(name) for name, c in zip(CUBE_KEY, (*place, year, kind))])
-        for place in places
-        for year in (None, "annee")
-        for kind in (None, "type_local")
+        F.struct(F.lit(i).alias("combination"), *[(F.col(c) if c else F.lit(None).cast(current.schema[name].dataType)).alias(name) for name, c in zip(CUBE_KEY, columns)])
+        for i, columns in enumerate(combinations)
     ]
     members = current.select(F.explode(F.array(*groups)).alias("g"), "prix_m2").select("g.*", "prix_m2")
     names = ["prix_m2_p25", "prix_m2_median", "prix_m2_p75"]
-    found = nearest_rank_quantiles(members, CUBE_KEY, "prix_m2", names=names, count_name="nb_ventes")
+    found = nearest_rank_quantiles(members, ["combination", *CUBE_KEY], "prix_m2", names=names, count_name="nb_ventes")
     return found.select(*CUBE_KEY, "nb_ventes", "prix_m2_median", "prix_m2_p25", "prix_m2_p75")
