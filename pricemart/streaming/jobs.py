@@ -227,7 +227,8 @@ def watermarked_monthly_counts(stream: DataFrame, lateness: str = "31 days") ->
     The event time is the first day of the sale month. Once the watermark (the
     latest month seen minus ``lateness``) passes a month, its count is emitted
     once and later lines for it are dropped. Repeats of a sale within the
-    watermark are counted once, also when a later ingest publishes it again.
+    watermark are counted once, also when a later ingest publishes it again
+    unchanged; with another price it counts as another sale.
     """
     s = silver.to_silver(stream)
     price = gold.price_per_m2()
