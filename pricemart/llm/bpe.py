@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pricemart.llm.texts import small_batches
-from pricemart.session import materialize
+from pricemart.session import new_work_dir, table_name_for
 
 BLOCK_BYTES = 16 << 20
 SLICE = 512  # documents put together at a time
 GROUPS = "spark.sql.shuffle.partitions"
+MOST_BUCKETS = 100_000  # Spark's limit for a table
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -67,7 +68,8 @@ def _blocks(docs: DataFrame, n_groups: int) -> DataFrame:
     """One row for each batch of documents: their ids, word counts and word places, and the distinct words by group."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in joined(batches):
+        task = uuid.uuid4().hex
+        for block, batch in enumerate(joined(batches)):
             texts = pc.fill_null(batch.column("text").cast(pa.large_string()), "")
             split = pc.ascii_split_whitespace(texts)
             coded = split.flatten().dictionary_encode()
@@ -83,15 +85,29 @@ def _blocks(docs: DataFrame, n_groups: int) -> DataFrame:
                 own = np.flatnonzero(group == g)
                 # No word holds a line end.
                 parts.append({"group": int(g), "places": pack(np.diff(own, prepend=0)), "words": zstandard.compress("\n".join(words.take(pa.array(own)).to_pylist()).encode(), 3)})
-            yield pa.RecordBatch.from_pylist([{"block": uuid.uuid4().hex, "doc_ids": batch.column("doc_id").to_pylist(), "n_words": pc.list_value_length(split).to_pylist(), "text": pack(rank[places]), "parts": parts}], schema=schema)
+            yield pa.RecordBatch.from_pylist([{"task": task, "block": block, "doc_ids": batch.column("doc_id").to_pylist(), "n_words": pc.list_value_length(split).to_pylist(), "text": pack(rank[places]), "parts": parts}], schema=schema)
 
     kind = batch_type(docs)
     schema = pa.schema([
-        ("block", pa.string()), ("doc_ids", pa.list_(kind)), ("n_words", pa.list_(pa.int32())), ("text", pa.binary()),
+        ("task", pa.string()), ("block", pa.int32()), ("doc_ids", pa.list_(kind)), ("n_words", pa.list_(pa.int32())), ("text", pa.binary()),
         ("parts", pa.list_(pa.struct([("group", pa.int32()), ("places", pa.binary()), ("words", pa.binary())]))),
     ])
     name = docs.schema["doc_id"].dataType.simpleString()
-    return small_batches(docs).select("doc_id", "text").mapInArrow(run, f"block string, doc_ids array<{name}>, n_words array<int>, text binary, parts array<struct<group: int, places: binary, words: binary>>")
+    return small_batches(docs).select("doc_id", "text").mapInArrow(run, f"task string, block int, doc_ids array<{name}>, n_words array<int>, text binary, parts array<struct<group: int, places: binary, words: binary>>")
+
+
+def _stored(blocks: DataFrame, n_buckets: int) -> DataFrame:
+    """``blocks`` written once, bucketed by the task that made them.
+
+    The texts then stay where they are when the ids join them, and each task
+    writes one file.
+    """
+    spark, name = blocks.sparkSession, table_name_for("word_blocks")
+    blocks.write.format("parquet").option("path", new_work_dir(spark, "word_blocks")).bucketBy(n_buckets, "task").saveAsTable(name)
+    stored = spark.table(name)
+    # The catalog forgets the name; the files stay, for the table lies outside the warehouse.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
 
 
 def batch_type(docs: DataFrame) -> pa.DataType:
@@ -109,25 +125,26 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     and blank texts have no ids. Other columns are ignored.
     """
     spark = docs.sparkSession
-    blocks = materialize(_blocks(docs, int(spark.conf.get(GROUPS))), "word_blocks")
+    n_groups = min(int(spark.conf.get(GROUPS)), MOST_BUCKETS)
+    blocks = _stored(_blocks(docs, n_groups), n_groups)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(block, group, zstandard.decompress(words).decode().split("\n")) for batch in batches for block, group, words in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
+        held = [(task, block, group, zstandard.decompress(words).decode().split("\n")) for batch in batches for task, block, group, words in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
         number: dict[str, int] = {}
-        own = [[number.setdefault(w, len(number)) for w in words] for _, _, words in held]
+        own = [[number.setdefault(w, len(number)) for w in words] for *_, words in held]
         distinct = list(number)
         ids = []
         for at in range(0, len(distinct), 10_000):
             ids += [e.ids for e in load(vocabulary).encode_batch_fast(distinct[at : at + 10_000], add_special_tokens=False)]
         coded = [(np.array([len(ids[i]) for i in places]), np.array([t for i in places for t in ids[i]], np.int64)) for places in own]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([h[0] for h in held]), pa.array([h[1] for h in held], pa.int32()), pa.array([pack(n) for n, _ in coded], pa.binary()), pa.array([pack(t) for _, t in coded], pa.binary())],
-            names=["block", "group", "lengths", "ids"],
+            [pa.array([h[0] for h in held], pa.string()), *[pa.array([h[i] for h in held], pa.int32()) for i in (1, 2)], pa.array([pack(n) for n, _ in coded], pa.binary()), pa.array([pack(t) for _, t in coded], pa.binary())],
+            names=["task", "block", "group", "lengths", "ids"],
         )
 
-    words = blocks.select("block", F.explode("parts").alias("part")).select("block", "part.group", "part.words")
-    coded = words.groupBy("group").applyInArrow(encode_words, "block string, group int, lengths binary, ids binary")
-    coded = coded.groupBy("block").agg(F.collect_list(F.struct("group", "lengths", "ids")).alias("coded"))
+    words = blocks.select("task", "block", F.explode("parts").alias("part")).select("task", "block", "part.group", "part.words")
+    coded = words.groupBy("group").applyInArrow(encode_words, "task string, block int, group int, lengths binary, ids binary")
+    coded = coded.repartition(n_groups, "task").groupBy("task", F.col("block").alias("of_block")).agg(F.collect_list(F.struct("group", "lengths", "ids")).alias("coded"))
     places = F.transform("parts", lambda p: F.struct(p["group"].alias("group"), p["places"].alias("places"))).alias("parts")
 
     def put_together(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +171,10 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([doc_ids.slice(at, SLICE), lists], names=["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return blocks.select("block", "doc_ids", "n_words", "text", places).join(coded, "block", "left").select("doc_ids", "n_words", "text", "parts", "coded").mapInArrow(put_together, f"doc_id {kind}, ids array<int>")
+    texts = blocks.select("task", "block", "doc_ids", "n_words", "text", places)
+    # Only the task may be a join key, as the texts are bucketed by it alone; so blocks are compared by their difference.
+    same_block = (texts["task"] == coded["task"]) & (texts["block"] - coded["of_block"] == 0)
+    return texts.join(coded, same_block, "left").select("doc_ids", "n_words", "text", "parts", "coded").mapInArrow(put_together, f"doc_id {kind}, ids array<int>")
 
 
 def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:
