@@ -129,18 +129,23 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     blocks = _stored(_blocks(docs, n_groups), n_groups)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(task, block, group, zstandard.decompress(words).decode().split("\n")) for batch in batches for task, block, group, words in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
-        number: dict[str, int] = {}
-        own = [[number.setdefault(w, len(number)) for w in words] for *_, words in held]
-        distinct = list(number)
-        ids = []
-        for at in range(0, len(distinct), 10_000):
-            ids += [e.ids for e in load(vocabulary).encode_batch_fast(distinct[at : at + 10_000], add_special_tokens=False)]
-        coded = [(np.array([len(ids[i]) for i in places]), np.array([t for i in places for t in ids[i]], np.int64)) for places in own]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([h[0] for h in held], pa.string()), *[pa.array([h[i] for h in held], pa.int32()) for i in (1, 2)], pa.array([pack(n) for n, _ in coded], pa.binary()), pa.array([pack(t) for _, t in coded], pa.binary())],
-            names=["task", "block", "group", "lengths", "ids"],
-        )
+        # Word lists pass by one at a time; only the group's distinct words stay, with the bytes of their ids.
+        known: dict[str, bytes] = {}
+        for batch in batches:
+            lengths, ids = [], []
+            for packed in batch.column("words").to_pylist():
+                words = zstandard.decompress(packed).decode().split("\n")
+                new = [w for w in words if w not in known]
+                for at in range(0, len(new), 10_000):
+                    part = new[at : at + 10_000]
+                    known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, load(vocabulary).encode_batch_fast(part, add_special_tokens=False), strict=True))
+                found = [known[w] for w in words]
+                lengths.append(pack(np.array([len(f) // 4 for f in found])))
+                ids.append(pack(np.frombuffer(b"".join(found), "<u4")))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("task", "block", "group")), pa.array(lengths, pa.binary()), pa.array(ids, pa.binary())],
+                names=["task", "block", "group", "lengths", "ids"],
+            )
 
     words = blocks.select("task", "block", F.explode("parts").alias("part")).select("task", "block", "part.group", "part.words")
     coded = words.groupBy("group").applyInArrow(encode_words, "task string, block int, group int, lengths binary, ids binary")

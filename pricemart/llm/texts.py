@@ -17,13 +17,16 @@ SLICE = 128
 # Rows that Spark hands to Python at a time. The default suits narrow rows; as many whole texts would fill an executor.
 BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 BATCH_ROWS = 1000
+BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def small_batches(docs: DataFrame) -> DataFrame:
-    """``docs``, in a session that passes at most ``BATCH_ROWS`` rows to Python at a time."""
+    """``docs``, in a session that passes at most ``BATCH_ROWS`` rows to Python at a time, and about 16 MB unless set otherwise."""
     conf = docs.sparkSession.conf
     if not 0 < int(conf.get(BATCH)) <= BATCH_ROWS:
         conf.set(BATCH, str(BATCH_ROWS))
+    if conf.get(BATCH_SIZE, None) is None:
+        conf.set(BATCH_SIZE, "16m")
     return docs
 
 
