@@ -106,6 +106,17 @@ def test_leaks_are_the_documents_that_hold_an_item(spark, tiny):
     assert want and len(want & got) >= 0.9 * len(want) and len(got - want) <= 1
 
 
+def test_an_item_in_many_documents_is_still_found(spark, tiny):
+    docs, items = (spark.read.parquet(os.path.join(tiny, f"{name}.parquet")) for name in ("documents", "benchmark"))
+    first = items.orderBy("item_id").first()
+    third = F.col("doc_id") % 3 == 0
+    copied = docs.select("doc_id", F.when(third, F.concat_ws(" ", "text", F.lit(first["text"]), "text")).otherwise(F.col("text")).alias("text"))
+    few = spark.createDataFrame([(0, f"Some words before. {first['text']} And after."), (1, "nothing of the kind"), (2, None)], "doc_id long, text string")
+    for table in (copied, few):
+        got = {r["doc_id"] for r in decontamination.leaks(table, items).where(F.col("item_id") == first["item_id"]).collect()}
+        assert got >= {r["doc_id"] for r in table.where(third & F.col("text").isNotNull()).collect()} and 1 not in got
+
+
 def test_article_text_without_its_surroundings(spark):
     # Made-up page with the parts that surround an article.
     html = "<html><head><title>T</title></head><body><nav><a>Home</a></nav><div class='cookie-notice'>Accept</div><article><h1>A &amp; B</h1><p>one <b>t</b>wo<br>three<div class='comments'>nice</div></article><footer>end</footer><script>var x='</p>'</script>"
