@@ -99,6 +99,17 @@ def _signed(bits: int) -> int:
     return bits - (1 << 64) if bits >> 63 else bits
 
 
+def _grouped(places: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``place``, ``print`` and the smallest place of the group (``first``) of every row of ``places`` (``place``, ``text``)."""
+    prints = materialize(map_texts(places, fingerprint(shingle_words), {"print": "long"}), "fingerprints")
+    firsts = materialize(prints.groupBy("print").agg(F.min("place").alias("first")), "distinct_fingerprints")
+    roots = components(links(firsts.select("print"), max_bits))
+    grouped = firsts.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+    least = grouped.groupBy("root").agg(F.min("first").alias("least"))
+    of_print = grouped.join(least, "root").select("print", F.col("least").alias("first"))
+    return prints.join(of_print, "print")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Fingerprint and group of every document: (``doc_id``, ``fingerprint``, ``component_id``).
 
@@ -108,22 +119,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     empty and blank texts share fingerprint 0. A NULL id is never a
     ``component_id`` unless its group has no other. Other columns are ignored.
     """
-    prints = materialize(map_texts(docs.select("doc_id", "text"), fingerprint(shingle_words), {"print": "long"}), "fingerprints")
-    firsts = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct_fingerprints")
-    roots = components(links(firsts.select("print"), max_bits))
-    grouped = firsts.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
-    ids = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    of_print = grouped.join(ids, "root").select("print", "component_id")
-    return prints.join(of_print, "print").select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+    found = _grouped(docs.select(F.col("doc_id").alias("place"), "text"), shingle_words, max_bits)
+    return found.select(F.col("place").alias("doc_id"), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), F.col("first").alias("component_id"))
 
 
 def keep_one(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
-    All columns stay. Documents without an id stay unless their text repeats,
-    for no group can name them.
+    All columns stay. A hash of the text tells texts under one id apart, also
+    under a missing id, which comes last; of equal rows one stays.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    others = found.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti").withColumn("_anonymous", F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
-    return kept.dropDuplicates(["doc_id", "_anonymous"]).select(*docs.columns)
+    place = F.struct(F.col("doc_id").isNull().alias("anonymous"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"))
+    found = _grouped(docs.select(place.alias("place"), "text"), shingle_words, max_bits)
+    others = found.where("place != first").select(F.col("place").alias("_other")).distinct()
+    kept = docs.withColumn("_place", place).join(others, F.col("_place") == F.col("_other"), "left_anti")
+    return kept.dropDuplicates(["_place"]).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -46,6 +46,13 @@ def test_fingerprints_and_groups_equal_brute_force(spark, odd_rows, tiny):
     assert sorted((str(a), b, str(c)) for a, b, c in simhash.near_duplicates(docs).collect()) == want
 
 
+def test_one_of_each_group_stays_when_ids_repeat(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    docs = spark.createDataFrame([(1, a), (2, a), (2, b), (3, b), (2, c), (2, c), (None, c), (None, "alone"), (None, "alone")], "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.keep_one(docs).collect()]
+    assert len(kept) == 4 and set(kept) == {(1, a), (2, b), (2, c), (None, "alone")}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 300).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     found = components.components(links.union(spark.createDataFrame([(900, 901), (5, 5), (None, 1)], "a long, b long")))
