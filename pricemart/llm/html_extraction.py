@@ -30,7 +30,10 @@ TOKEN = re.compile(
 )
 MAIN = {"article", "main"}
 ASIDE = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "header"}
-NAMED = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*\b(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|menu|navbar|navigation|breadcrumbs?|sidebar|comments?|related|share|social|newsletter|subscribe)\b", re.IGNORECASE)
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+# Whole names, also ones put together from these words, such as cookie-notice; has-sidebar tells of a sidebar elsewhere.
+_SIDE = r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|menu|navbar|navigation|breadcrumbs?|sidebar|comments?|related|share|social|newsletter|subscribe)"
+NAMED = re.compile(rf"{_SIDE}(?:[-_]+(?:{_SIDE}|area|bar|block|box|buttons?|form|links?|list|posts?|section|widget|\d+))*", re.IGNORECASE)
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 GROUP = 12  # longest repeated group, in items
@@ -57,8 +60,17 @@ class Page:
                 break
 
 
+def beside(attributes: str) -> bool:
+    """Whether a class, id or role names a menu, an advert or the like."""
+    return any(NAMED.fullmatch(name) for found in NAMES.finditer(attributes) for name in "".join(filter(None, found.groups())).split())
+
+
 def read(html: str) -> Page:
-    """Parse a page, whole or broken; an unclosed region ends with the page."""
+    """Parse a page, whole or broken; an unclosed region ends with the page.
+
+    Regions are ``main``, ``body``, ``aside``, and ``named`` for what only its
+    class sets apart: an article in there still opens the main region.
+    """
     page, region, outer, text, at = Page(), "body", [], [], 0
 
     def close() -> None:
@@ -82,10 +94,17 @@ def read(html: str) -> Page:
                 region = outer.pop()[2]
         elif not ends and name not in VOID and region != "aside":
             # A header inside the article holds its title.
-            aside = name in ASIDE and not (name == "header" and region == "main") or bool(NAMED.search(token[4])) and name not in ("html", "body", *MAIN)
-            if aside or name in MAIN:
+            if name in ASIDE and not (name == "header" and region == "main"):
+                inner = "aside"
+            elif name in MAIN:
+                inner = "main"
+            elif region != "named" and name not in ("html", "body") and beside(token[4]):
+                inner = "aside" if region == "main" else "named"
+            else:
+                inner = ""
+            if inner:
                 outer.append([name, 1, region])
-                region = "aside" if aside else "main"
+                region = inner
         page.add("/" * ends + name)
     text.append(html[at:])
     close()
