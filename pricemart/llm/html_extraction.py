@@ -18,6 +18,7 @@ from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,6 +112,10 @@ def read(html: str) -> Page:
     return page
 
 
+def digest(text: str) -> str:
+    return xxhash.xxh3_128_hexdigest(text)
+
+
 @lru_cache(maxsize=4096)
 def align(left: tuple[str, ...], right: tuple[str, ...]) -> list[tuple[int | None, int | None]]:
     """Places of both streams side by side; None where only the other one has an item."""
@@ -122,22 +127,22 @@ def align(left: tuple[str, ...], right: tuple[str, ...]) -> list[tuple[int | Non
 
 @dataclass
 class Wrapper:
-    """Items of a host's pages in order; ``optional`` ones are missing somewhere; ``texts`` holds each slot's one text, or None."""
+    """Items of a host's pages in order; ``optional`` ones are missing somewhere; ``texts`` holds the digest of each slot's one text, or None; ``pages`` those of up to ``STEADY`` different pages."""
 
     items: list[str]
     optional: list[bool]
     texts: list[str | None]
-    pages: int
+    pages: list[str]
 
     @staticmethod
     def of(page: Page) -> Wrapper:
         texts: dict[int, str | None] = {}
         for item, _, text in page.blocks:
-            texts[item] = text[:100] if item not in texts else None
-        return Wrapper(page.items, [False] * len(page.items), [texts.get(i) for i in range(len(page.items))], 1)
+            texts[item] = digest(text) if item not in texts else None
+        return Wrapper(page.items, [False] * len(page.items), [texts.get(i) for i in range(len(page.items))], [digest("\n".join(text for _, _, text in page.blocks))])
 
     def merge(self, other: Wrapper) -> Wrapper:
-        merged = Wrapper([], [], [], min(STEADY, self.pages + other.pages))
+        merged = Wrapper([], [], [], sorted({*self.pages, *other.pages})[:STEADY])
         for i, j in align(tuple(self.items), tuple(other.items)):
             side, k = (self, i) if i is not None else (other, j)
             merged.items.append(side.items[k])
@@ -147,7 +152,7 @@ class Wrapper:
 
     def template(self, page: Page) -> set[int]:
         """Items of the page whose text is the template's."""
-        if self.pages < STEADY:
+        if len(self.pages) < STEADY:
             return set()
         return {j for i, j in align(tuple(self.items), tuple(page.items)) if i is not None and j is not None and self.texts[i] is not None and not self.optional[i]}
 
