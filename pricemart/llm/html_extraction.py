@@ -163,12 +163,14 @@ def load(text: str | None) -> Wrapper | None:
 
 
 def main_text(page: Page, wrapper: Wrapper | None) -> str:
-    """Blocks of the article, or, on a page without one, those outside menus and the like that the template lacks."""
-    kept = [text for _, region, text in page.blocks if region == "main"]
-    if not kept:
-        template = wrapper.template(page) if wrapper else set()
-        kept = [text for item, region, text in page.blocks if region == "body" and item not in template]
-    return " ".join(kept)
+    """Texts in the slots that the wrapper leaves open: the article's, or, on a page without one, those outside menus and the like.
+
+    An article that is the same on all pages is a copied one, and stays.
+    """
+    template = wrapper.template(page) if wrapper else set()
+    article = [(item, text) for item, region, text in page.blocks if region == "main"]
+    found = article or [(item, text) for item, region, text in page.blocks if region == "body"]
+    return " ".join([text for item, text in found if item not in template] or [text for _, text in article])
 
 
 def wrappers(pages: DataFrame) -> DataFrame:

@@ -131,6 +131,20 @@ def test_article_text_without_its_surroundings(spark):
     assert {r["page_id"]: r["text"] for r in html_extraction.extract(pages).collect()} == {1: "A & B one two three", 2: "", 3: "", 4: "free text"}
 
 
+def test_text_of_pages_by_their_host(spark):
+    # Made-up pages: classes that only tell of a sidebar, a fixed line in every article, equal openings, copies of one page.
+    opening = "The same long introduction opens every text of this site. " * 3
+    html = {f"https://class.example/{name}": f"<div class='{name}'><article>Text</article></div>" for name in ("layout has-sidebar", "no-comments", "sidebar")}
+    html |= {f"https://fixed.example/{i}": f"<article><h4>Read more on our site</h4><p>Text {i}</p></article>" for i in range(4)}
+    html |= {f"https://opening.example/{i}": f"<div>Imprint</div><p>{opening}Text {i}</p>" for i in range(4)}
+    html |= {f"https://copies.example/{i}": "<div>Head</div><p>Text</p>" for i in range(4)}
+    pages = spark.createDataFrame([(i, *page) for i, page in enumerate(html.items())], "page_id long, url string, html string").repartition(3)
+    want = {"class": "Text", "fixed": "Text {}", "opening": opening + "Text {}", "copies": "Head Text"}
+    for row in html_extraction.extract(pages).collect():
+        site, _, name = row["url"].removeprefix("https://").partition(".example/")
+        assert row["text"] == want[site].format(name)
+
+
 def test_learned_scores_hold_on_unseen_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs, labels = (spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in ("documents", "labels"))
