@@ -2,8 +2,9 @@
 
 A text is cut into units at line ends, after sentence ends, and before
 capitalised words, so that a passage pasted into a sentence still begins a unit
-of its own. The units from each start up to ``min_words`` words make one
-paragraph, and paragraphs are compared by digest over all documents. Of equal
+of its own; long units have further borders, set by their words alone. The text
+from each border up to ``min_words`` words makes one paragraph, and paragraphs
+are compared by digest over all documents. Of equal
 ones, only the one that comes first by document id and offset stays.
 """
 
@@ -18,47 +19,50 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricemart.llm.texts import small_batches, texts_of
+from pricemart.llm.texts import UNSPACED, small_batches, texts_of
 from pricemart.session import materialize
 
 CAPITALS = "".join(c for c in map(chr, range(0x530)) if c.isupper())  # Latin, Greek and Cyrillic
-BREAK = re.compile(rf"\s*\n\s*|(?<=[.!?])\s+|\s+(?=[{CAPITALS}])")
-FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd, so powers have inverses modulo 2 ** 64
+BREAK = re.compile(rf"\s*\n\s*|(?<=[.!?])\s+|(?<=[。！？｡।॥؟۔።။។])\s*|\s+(?=[{CAPITALS}])")
+WORD = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
+WINDOW = 12  # words; a longer unit has a border in each such window
 
 
-def units(text: str) -> tuple[list[int], list[int]]:
-    """Start and end of each unit; the white space between units belongs to none."""
-    starts, ends = [0], []
-    for gap in BREAK.finditer(text):
-        ends.append(gap.start())
-        starts.append(gap.end())
-    return starts, [*ends, len(text)]
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n, base % (1 << 64), np.uint64)]))
+def borders(words: list[str], units: np.ndarray) -> np.ndarray:
+    """The word with the smallest hash in each window that lies within one unit: the same places wherever the text stands."""
+    if len(words) < WINDOW:
+        return np.array([], np.int64)
+    inside = np.flatnonzero(units[WINDOW - 1 :] == units[: len(units) - WINDOW + 1])
+    if not len(inside):
+        return inside
+    hashes = np.array([xxhash.xxh32_intdigest(w) for w in words], np.uint32)
+    return np.unique(inside + np.lib.stride_tricks.sliding_window_view(hashes, WINDOW)[inside].argmin(axis=1))
 
 
 def paragraphs(text: str, min_words: int) -> tuple[np.ndarray, ...]:
-    """Two digests, start and end of the shortest run of units with ``min_words`` words from each unit on.
+    """Two digests, start and end of the runs of words to compare.
 
-    Case and the amount of white space make no difference to a digest.
+    From each unit on, the shortest run of units with ``min_words`` words; and
+    exactly ``min_words`` words from each border inside a long unit, and from
+    units whose run is long. So texts that share ``2 * min_words`` words share
+    a run, whatever surrounds them. Case and white space make no difference.
     """
-    starts, ends = units(text)
-    parts = [text[a:b].lower().split() for a, b in zip(starts, ends, strict=True)]
-    words = np.cumsum([0, *map(len, parts)])
-    last = np.searchsorted(words, words[:-1] + min_words)
-    own = np.flatnonzero((last < len(words)) & (np.diff(words) > 0))
-    if not len(own):
-        return own, own, own, own
-    digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(" ".join(p)) for p in parts), np.uint64).reshape(-1, 2)
-    last, made = last[own], []
-    for i, factor in enumerate(FACTORS):
-        powers, inverses = _powers(factor, len(parts)), _powers(pow(factor, -1, 1 << 64), len(parts))
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(digests[:, i] * powers[:-1], dtype=np.uint64)])
-        made.append(((sums[last] - sums[own]) * inverses[own]).view(np.int64))
-    return made[0], made[1] >> 32, np.array(starts)[own], np.array(ends)[last - 1]
+    found = [(m.start(), m.end(), m[0].lower()) for m in WORD.finditer(text)]
+    if len(found) < min_words:
+        return (np.array([], np.int64),) * 4
+    starts, ends, words = zip(*found, strict=True)
+    first = np.unique(np.searchsorted(starts, [0, *(gap.end() for gap in BREAK.finditer(text))]))
+    first = first[first < len(words)]
+    closes = np.append(first, len(words))
+    last = np.append(closes, -1)[np.searchsorted(closes, first + min_words)]
+    inner = borders(words, np.searchsorted(first, np.arange(len(words)), side="right"))
+    fixed = np.union1d(inner, first[(last < 0) | (last - first > 2 * min_words - WINDOW)])
+    fixed = fixed[fixed + min_words <= len(words)]
+    runs = sorted({*zip(first[last > 0].tolist(), last[last > 0].tolist(), strict=True), *((i, i + min_words) for i in fixed.tolist())})
+    if not runs:
+        return (np.array([], np.int64),) * 4
+    digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(" ".join(words[i:j])) for i, j in runs), np.int64).reshape(-1, 2)
+    return digests[:, 0], digests[:, 1] >> 32, np.array([starts[i] for i, _ in runs]), np.array([ends[j - 1] for _, j in runs])
 
 
 def _digests(docs: DataFrame, min_words: int) -> DataFrame:

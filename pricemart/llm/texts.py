@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 ARROW = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32())}
 
+# Letters of scripts that put no blanks between words, for a character class; each counts as a word:
+# Thai, Lao, Myanmar, Khmer, Japanese kana and Chinese characters.
+UNSPACED = "\u0e01-\u0eff\u1000-\u109f\u1780-\u17d3\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+
 # Texts turned into Python strings at a time; very long texts then never pile up.
 SLICE = 128
 

@@ -105,6 +105,19 @@ def test_repeated_passage_goes_and_its_first_copy_stays(spark, odd_rows):
     assert substring_dedup.remove_repeated(odd_rows).count() == odd_rows.count()
 
 
+def test_passages_without_sentence_ends_or_blanks_are_found(spark):
+    rng = np.random.default_rng(2)
+    word = lambda n, letters="abcdefgh": " ".join("".join(rng.choice(list(letters), 6)) for _ in range(n))
+    chinese = lambda n: "".join(map(chr, rng.integers(0x4E00, 0x9FFF, n)))
+    rows = []
+    for i in range(0, 40, 2):
+        text, gap = (word, " ") if i % 4 else (chinese, "")
+        shared = text(50)
+        rows += [(i + k, gap.join([text(int(rng.integers(5, 60))), shared, text(int(rng.integers(5, 60)))])) for k in (0, 1)]
+    found = substring_dedup.repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in found} == set(range(1, 40, 2)) and all(r["first_doc_id"] == r["doc_id"] - 1 for r in found)
+
+
 def test_leaks_are_the_documents_that_hold_an_item(spark, tiny):
     docs, items = (spark.read.parquet(os.path.join(tiny, f"{name}.parquet")) for name in ("documents", "benchmark"))
     plain = lambda text: b" %s " % b" ".join(decontamination.words(text))
