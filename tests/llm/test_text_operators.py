@@ -137,6 +137,12 @@ def test_an_item_in_many_documents_is_still_found(spark, tiny):
         assert got >= {r["doc_id"] for r in table.where(third & F.col("text").isNotNull()).collect()} and 1 not in got
 
 
+def test_short_items_are_found_whole(spark):
+    items = spark.createDataFrame([(1, "Who wrote it?"), (2, "水的沸点是多少")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "They asked: who wrote it, and when"), (2, "who then wrote it"), (3, "问题：水的沸点是多少？一百度"), (4, "it who wrote"), (5, None)], "doc_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in decontamination.leaks(docs, items).collect()} == {(1, 1), (3, 2)}
+
+
 def test_article_text_without_its_surroundings(spark):
     # Made-up page with the parts that surround an article.
     html = "<html><head><title>T</title></head><body><nav><a>Home</a></nav><div class='cookie-notice'>Accept</div><article><h1>A &amp; B</h1><p>one <b>t</b>wo<br>three<div class='comments'>nice</div></article><footer>end</footer><script>var x='</p>'</script>"
