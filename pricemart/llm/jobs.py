@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricemart.llm import bpe, decontamination, html_extraction, language_id, quality_classifier, quality_rules, sharding, simhash, substring_dedup, toxicity
+from pricemart.llm import bpe, decontamination, exact_dedup, html_extraction, language_id, manifest, quality_classifier, quality_rules, sharding, simhash, source_divergence, substring_dedup, toxicity
 from pricemart.sources.tables import read_table
 
 
@@ -64,3 +64,18 @@ def word_vocabulary(folder: str | None = None) -> str:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of each document, with digests of its ids and of the text they decode to."""
     return bpe.token_digests(read_table(spark, data_dir, "documents"), word_vocabulary())
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of equal texts of each document, and which document of it stays."""
+    return exact_dedup.find_copies(read_table(spark, data_dir, "documents"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    return source_divergence.audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest of each document, with the root of the whole table and the siblings that prove it."""
+    return manifest.manifest(read_table(spark, data_dir, "documents"))

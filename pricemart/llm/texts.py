@@ -34,6 +34,18 @@ def small_batches(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def unused(table: DataFrame, *names: str) -> list[str]:
+    """Names for further columns that ``table`` doesn't have, in any case, each beginning with one of ``names``."""
+    taken = {c.lower() for c in table.columns}
+    found = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        found.append(name)
+    return found
+
+
 def texts_of(column: pa.Array) -> Iterator[str]:
     """Each text of an Arrow column, NULL as the empty text."""
     for start in range(0, len(column), SLICE):
