@@ -25,7 +25,7 @@ TRANSLATE = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else
 SCALE = 1_000_000_000  # shares are counted in billionths
 SMOOTHING = 5  # added to every count
 HELD = 300_000  # counts that a task holds before it passes them on
-CELLS = 4_000_000  # counts compared in one task: sources times terms
+CELLS = 100_000  # counts compared in one task: sources times terms
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
