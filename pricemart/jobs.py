@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemart.operators import analyses, audits, comparables, gold, models, sales, silver, views
-from pricemart.plans import bronze, layers, runs
+from pricemart.plans import bronze, dashboards, layers, runs
 from pricemart.plans.tables import ScopedTable
 from pricemart.schemas import SERVING_COLUMNS
 from pricemart.session import materialize, new_work_dir
@@ -231,6 +231,17 @@ def serving_reload_scope(
     return layers.read_serving(spark, serving_t)
 
 
+def dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the five dashboard views, published before the newest ingest was loaded."""
+    rows = materialize(views.conform_serving(exact_monthly_rows(spark, data_dir)).select(*SERVING_COLUMNS), "serving_rows")
+    newest = F.col("ingest_id") == F.lit(rows.agg(F.max("ingest_id")).first()[0])
+    table = layers.serving_table(layers.new_warehouse(spark, "dashboards"))
+    layers.load_serving(spark, rows.where(~newest), table)
+    names = dashboards.publish_views(spark, table)
+    layers.load_serving(spark, rows.where(newest), table)
+    return dashboards.read_all(spark, names)
+
+
 def silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every silver row twice in append mode; the table holds each row twice."""
     database = layers.new_warehouse(spark, "silver_append")

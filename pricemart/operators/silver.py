@@ -8,6 +8,8 @@ first reason it fails.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from pricemart.functions.parse import is_padded, parse_dot_decimal, parse_iso_da
 from pricemart.schemas import SILVER_COLUMNS
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
-    """Cast the raw text fields of sale lines; keep ``file_year`` for the scope check."""
+def typed_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Cast the raw text fields of sale lines; ``file_year`` stays for the scope check, and so do the columns in ``keep``."""
     date = parse_iso_date("date_mutation")
     return lines.select(
         date.alias("date_mutation"),
@@ -29,17 +31,18 @@ def typed_lines(lines: DataFrame) -> DataFrame:
         F.year(date).alias("annee"),
         F.col("ingest_id"),
         F.col("file_year"),
+        *keep,
     )
 
 
-def to_silver(lines: DataFrame) -> DataFrame:
-    """Typed silver rows of the lines whose department and year match their file.
+def to_silver(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed silver rows of the lines whose department and year match their file, with the columns in ``keep``.
 
     Repeated lines stay repeated: deduplication belongs to the gold step.
     """
-    typed = typed_lines(lines)
+    typed = typed_lines(lines, keep)
     unpadded = ~F.coalesce(is_padded("dep"), F.lit(False))
-    return typed.where(unpadded & (F.col("annee") == F.col("file_year"))).select(*SILVER_COLUMNS)
+    return typed.where(unpadded & (F.col("annee") == F.col("file_year"))).select(*SILVER_COLUMNS, *keep)
 
 
 def silver_rejects(lines: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from pricemart.plans import layers
 from pricemart.plans.bronze import MANIFEST_TEXT_KEYS, utc_stamp
 from pricemart.plans.tables import ScopedTable, located_gold_table
 from pricemart.schemas import GOLD_COLUMNS, SCOPE
-from pricemart.session import materialize
+from pricemart.session import materialize, new_work_dir
 
 log = logging.getLogger(__name__)
 
@@ -133,21 +133,25 @@ def write_manifests(spark: SparkSession, lines: DataFrame, scopes: DataFrame, ro
         .option("modifiedAfter", (started - timedelta(minutes=10)).strftime("%Y-%m-%dT%H:%M:%S"))
         .option("timeZone", "UTC")
         .load(root)
-        .select(F.col("path"), F.col("length").alias("dep_size_bytes"), F.sha2("content", 256).alias("dep_sha256"))
+        # Named as above: column `path` writes blanks and the like in another way.
+        .select(F.col("_metadata.file_path").alias("path"), F.col("length").alias("dep_size_bytes"), F.sha2("content", 256).alias("dep_sha256"))
     )
     totals = lines.groupBy(F.col("ingest_id").alias("ingest"), F.col("file_year").cast("string").alias("year")).agg(
         F.count(F.lit(1)).alias("total_rows_scanned")
     )
     written = scopes.select(F.col("ingest_id").alias("ingest"), F.col("annee").cast("string").alias("year"), "dep").distinct()
+    kept = materialize(kept.join(broadcast_if_small(written), on=["ingest", "year", "dep"], how="left_semi"), "bronze_counts")
     rows = (
-        kept.join(broadcast_if_small(written), on=["ingest", "year", "dep"], how="left_semi")
-        .join(files, on="path")
+        kept.join(files, on="path")
         .join(broadcast_if_small(totals), on=["ingest", "year"])
         .withColumns({"url": F.lit(source), "ingest_id": F.col("ingest"), "generated_utc": F.lit(utc_stamp(started))})
     )
     known = [F.coalesce(F.col(k).cast("string"), F.lit("")) if k in rows.columns else F.lit("") for k in MANIFEST_TEXT_KEYS]
     text = F.concat(*[part for k, v in zip(MANIFEST_TEXT_KEYS, known) for part in (F.lit(f"{k}="), v, F.lit("\n"))])
-    rows.select(text.alias("value"), "ingest", "year", "dep").write.mode("append").partitionBy("ingest", "year", "dep").text(root)
+    texts = materialize(rows.select(text.alias("value"), "ingest", "year", "dep"), "manifests")
+    if texts.count() != kept.count():
+        raise RuntimeError(f"{kept.count()} bronze files were written under {root}, but only {texts.count()} can be described")
+    texts.write.mode("append").partitionBy("ingest", "year", "dep").text(root)
 
 
 def read_manifests(spark: SparkSession, root: str) -> DataFrame:
@@ -211,7 +215,7 @@ def apply_runs(
     location = spark.sql(f"DESCRIBE DATABASE `{database}`").where(F.col("info_name") == "Location").first()["info_value"]
     bronze_root = f"{location.rstrip('/')}/bronze"
     silver_t = layers.silver_table(database)
-    gold_t = located_gold_table(database)
+    gold_t = located_gold_table(database, f"{location.rstrip('/')}/locations")
     serving_t = layers.serving_table(database)
 
     requested = run_scopes(runs, lines)
@@ -282,9 +286,9 @@ def apply_runs(
     return RunResult(database, serving, validation, scopes)
 
 
-def gold_by_location(spark: SparkSession, runs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Write the gold of every non-dry run under the run's own location and read all locations back."""
-    table = located_gold_table(layers.new_warehouse(spark, "gold_locations"))
+def gold_by_location(spark: SparkSession, runs: DataFrame, lines: DataFrame, root: str | None = None) -> DataFrame:
+    """Write the gold of every non-dry run under ``<root>/<the run's own location>`` and read all locations back."""
+    table = located_gold_table(layers.new_warehouse(spark, "gold_locations"), root or new_work_dir(spark, "gold"))
     requested = materialize(run_scopes(runs, lines), "run_scopes")
     write_located_gold(spark, silver.to_silver(lines), requested, table)
     return read_located_gold(spark, table)

@@ -13,13 +13,21 @@ of replacement:
   those scopes that the input no longer has are dropped. A scope whose new
   rows are empty ends empty.
 
+A ``switched`` table is loaded aside: the new files of a partition are
+complete before the catalog points to them, in one step. Readers then see each
+partition wholly old or wholly new, also when a load stops midway, and loading
+again completes it. The folders left behind stay until someone deletes them;
+``folders_in_use`` tells which ones are not among them.
+
 Plain Parquet has no transactions: allow one writer per scope at a time.
 """
 
 from __future__ import annotations
 
+import re
 import urllib.parse
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +47,14 @@ from pricemart.schemas import (
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Characters that Spark writes as % and two hexadecimal digits in the folder names of partitions.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
+
+def partition_folder(values: dict) -> str:
+    """The relative folder in which Spark stores a partition."""
+    names = {k: _NULL_PARTITION if v is None or v == "" else _ESCAPED.sub(lambda m: f"%{ord(m[0]):02X}", str(v)) for k, v in values.items()}
+    return "/".join(f"{k}={v}" for k, v in names.items())
 
 
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:
@@ -67,6 +83,8 @@ class ScopedTable:
     partitions: Sequence[str]
     scope: Sequence[str] = SCOPE
     sort_within: Sequence[str] = field(default_factory=tuple)
+    switched: bool = False
+    locate: Callable[[dict], str] | None = None  # the folder of a partition, where it isn't the table's own
 
     # -- definition ---------------------------------------------------------
 
@@ -121,6 +139,18 @@ class ScopedTable:
 
     def overwrite_partitions(self, spark: SparkSession, rows: DataFrame) -> None:
         """Replace only the partitions present in ``rows``; empty input changes nothing."""
+        if self.switched:
+            folder = f"{self.location(spark)}/_loads/{uuid.uuid4().hex}"
+            aligned = self._aligned(spark, rows)
+            aligned.write.partitionBy(*self.partitions).parquet(folder)
+            self._point(spark, self._present(spark.read.schema(aligned.schema).parquet(folder)), lambda values: f"{folder}/{partition_folder(values)}")
+            return
+        if self.locate:
+            from pricemart.session import materialize
+
+            rows = materialize(rows, "located_rows")
+            known = self.partition_values(spark)
+            self._point(spark, [v for v in self._present(rows) if {k: _as_text(x) for k, x in v.items()} not in known], self.locate)
         previous = spark.conf.get(_OVERWRITE_MODE)
         spark.conf.set(_OVERWRITE_MODE, "dynamic")
         try:
@@ -128,6 +158,30 @@ class ScopedTable:
         finally:
             spark.conf.set(_OVERWRITE_MODE, previous)
 
+    def location(self, spark: SparkSession) -> str:
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").where("col_name = 'Location'").first()
+        return described["data_type"].rstrip("/")
+
+    def folders_in_use(self, spark: SparkSession) -> DataFrame:
+        """Folders of the files that the table reads now."""
+        return self.read(spark).select(F.regexp_extract("_metadata.file_path", "^(.*)/", 1).alias("folder")).distinct()
+
+    def _present(self, rows: DataFrame) -> list[dict]:
+        return [r.asDict() for r in rows.select(*self.partitions).distinct().collect()]
+
+    def _point(self, spark: SparkSession, partitions: list[dict], folder_of: Callable[[dict], str]) -> None:
+        """Let the catalog find each partition in its new folder; one that it knows is switched in one step."""
+        known = self.partition_values(spark)
+        added = []
+        for values in partitions:
+            spec = f"{_partition_spec(values)} {{}} {_sql_literal(folder_of(values))}"
+            if {k: _as_text(v) for k, v in values.items()} in known:
+                spark.sql(f"ALTER TABLE {self.name} {spec.format('SET LOCATION')}")
+            else:
+                added.append(spec.format("LOCATION"))
+        for i in range(0, len(added), 200):
+            spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(added[i : i + 200])}")
+
     def partition_values(self, spark: SparkSession) -> list[dict]:
         """Every stored partition as a dict of partition column values (metadata only)."""
         out = []
@@ -145,12 +199,7 @@ class ScopedTable:
         specs = list(specs)
         if not specs:
             return 0
-        clauses = []
-        for spec in specs:
-            items = []
-            for k, v in spec.items():
-                items.append(f"`{k}` = {_sql_literal(_NULL_PARTITION if v is None else v)}")
-            clauses.append(f"PARTITION ({', '.join(items)})")
+        clauses = [_partition_spec(spec) for spec in specs]
         for i in range(0, len(clauses), 200):
             spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses[i:i + 200])}")
         return len(specs)
@@ -212,6 +261,11 @@ class ScopedTable:
         return self.schema[column].dataType.simpleString()
 
 
+def _partition_spec(values: dict) -> str:
+    items = [f"`{k}` = {_sql_literal(_NULL_PARTITION if v is None else v)}" for k, v in values.items()]
+    return f"PARTITION ({', '.join(items)})"
+
+
 def _as_text(v) -> str | None:
     return None if v is None else str(v)
 
@@ -226,12 +280,32 @@ def gold_table(database: str, name: str = "gold") -> ScopedTable:
     return ScopedTable(f"`{database}`.`{name}`", GOLD_SCHEMA, GOLD_PARTITIONS)
 
 
-def located_gold_table(database: str, name: str = "gold") -> ScopedTable:
-    """Gold with a folder for each location that runs ask for, then per year and department."""
+def location_folder(root: str, prefix: str | None, values: dict) -> str:
+    """Folder of a gold partition under the location ``prefix`` that a run asked for.
+
+    Prefixes are compared as text. Parts that a path would drop (``a//b``, a
+    closing slash, dots) get names of their own, which Spark skips when it
+    reads the folder above them.
+    """
+    odd = {"": "_empty", ".": "_here", "..": "_above"}
+    parts = [odd.get(part, part) for part in prefix.split("/")] if prefix else []
+    return "/".join([root.rstrip("/"), *parts, partition_folder(values)])
+
+
+def located_gold_table(database: str, root: str, name: str = "gold") -> ScopedTable:
+    """Gold under each location that runs ask for: ``<root>/<location>/annee=<year>/dep=<department>``.
+
+    Each location is a Parquet dataset of its own, which any reader can open by
+    its path. The table knows all locations, with ``gold_prefix`` to tell them apart.
+    """
     schema = StructType([*GOLD_SCHEMA.fields, StructField("gold_prefix", StringType())])
-    return ScopedTable(f"`{database}`.`{name}`", schema, ("gold_prefix", *GOLD_PARTITIONS), scope=("gold_prefix", *SCOPE))
+
+    def locate(values: dict) -> str:
+        return location_folder(root, values["gold_prefix"], {p: values[p] for p in GOLD_PARTITIONS})
+
+    return ScopedTable(f"`{database}`.`{name}`", schema, ("gold_prefix", *GOLD_PARTITIONS), scope=("gold_prefix", *SCOPE), locate=locate)
 
 
 def serving_table(database: str, name: str = "serving") -> ScopedTable:
-    """Serving rows, partitioned by year and month, sorted by commune code and type."""
-    return ScopedTable(f"`{database}`.`{name}`", SERVING_SCHEMA, SERVING_PARTITIONS, sort_within=SERVING_SORT)
+    """Serving rows, partitioned by year and month, sorted by commune code and type; reloads are switched in."""
+    return ScopedTable(f"`{database}`.`{name}`", SERVING_SCHEMA, SERVING_PARTITIONS, sort_within=SERVING_SORT, switched=True)

@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import io
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricemart.operators import gold, silver
@@ -136,6 +137,73 @@ def test_applying_runs_twice_converges(spark, tiny):
     assert again.validation.count() > 0
 
 
+def test_every_ingest_id_gets_its_manifests(spark, scratch):
+    from datetime import datetime, timezone
+
+    from pricemart.plans import runs
+
+    # Made-up lines under ingest ids with characters that paths write in other ways.
+    ids = ["2025-01-05T02:00:00Z", "run 1", "50% é", "a+b#c"]
+    lines = spark.createDataFrame([(i, 2024, dep, "x") for i in ids for dep in ("40", "2A")], "ingest_id string, file_year int, code_departement string, nom_commune string")
+    scopes = lines.select("ingest_id", F.col("code_departement").alias("dep"), F.col("file_year").alias("annee"))
+    runs.write_bronze(lines, scopes, scratch + "/bronze")
+    runs.write_manifests(spark, lines, scopes, scratch + "/bronze", "test", datetime.now(timezone.utc))
+    found = [(r.ingest_id, r.dep) for r in runs.read_manifests(spark, scratch + "/bronze").collect()]
+    assert sorted(found) == sorted((i, dep) for i in ids for dep in ("40", "2A"))
+
+
+def test_reloads_are_switched_in_whole_partitions(spark, tiny, monkeypatch):
+    from pricemart import jobs
+
+    gold_rows = jobs.exact_monthly_rows(spark, tiny).checkpoint()
+    table = layers.serving_table(layers.new_warehouse(spark, "t_switch"))
+    layers.load_serving(spark, gold_rows, table)
+    old = {tuple(r) for r in layers.read_serving(spark, table).collect()}
+    changed = gold_rows.withColumn("nb_ventes", F.col("nb_ventes") + 1000)
+    # Stop the reload before each step in turn: partitions stay old or are new, none is mixed or missing.
+    point, left = spark.sql, [0]
+
+    def stopping(query, *args, **kwargs):
+        if "SET LOCATION" in query:
+            left[0] -= 1
+            if left[0] < 0:
+                raise InterruptedError
+        return point(query, *args, **kwargs)
+
+    monkeypatch.setattr(spark, "sql", stopping)
+    for n_switched in (0, 3):
+        left[0] = n_switched
+        with pytest.raises(InterruptedError):
+            layers.load_serving(spark, changed, table)
+        kinds = table.read(spark).groupBy("annee", "mois").agg(F.collect_set(F.col("nb_ventes") > 1000).alias("new")).collect()
+        assert all(len(k.new) == 1 for k in kinds) and sum(k.new[0] for k in kinds) == n_switched
+        assert table.read(spark).count() == len(old)
+    monkeypatch.undo()
+    layers.load_serving(spark, changed, table)
+    assert {(*r[:5], r[5] - 1000, *r[6:]) for r in layers.read_serving(spark, table).collect()} == old
+    assert 0 < table.folders_in_use(spark).count() <= len(table.partition_values(spark))
+
+
+def test_views_show_later_loads_and_equal_the_jobs(spark, tiny):
+    from pricemart import jobs
+    from pricemart.plans import dashboards
+
+    found = jobs.dashboard_views(spark, tiny)
+    for end in dashboards.VIEWS:
+        want = getattr(jobs, f"view_{end}")(spark, tiny)
+        own = found.where(F.col("view_name") == dashboards.PREFIX + end)
+        own = own.select(*[F.col(c.removesuffix("_year")).alias(c) for c in want.columns])
+        assert frames.normalized(own.collect()) == frames.normalized(want.collect()) != []
+    # Another session of the same catalog finds them by name, and publishing them again changes nothing.
+    table = layers.serving_table(layers.new_warehouse(spark, "t_views"))
+    layers.load_serving(spark, jobs.exact_monthly_rows(spark, tiny), table)
+    for _ in range(2):
+        names = dashboards.publish_views(spark, table)
+    other = spark.newSession()
+    assert other.table(names["year_bi"]).count() == other.table(names["year"]).count() > 0
+    assert other.table(names["year_bi"]).columns[3] == "ingest_id"
+
+
 def test_expired_scopes_leave_all_layers(spark, tiny):
     from pricemart import jobs
     from pricemart.plans import runs
@@ -151,7 +219,7 @@ def test_expired_scopes_leave_all_layers(spark, tiny):
     assert runs.expire_superseded(spark, silver_t, [serving_t, gold_t]).count() == 0
 
 
-def test_rewritten_location_is_emptied(spark):
+def test_each_location_holds_its_gold_and_is_emptied(spark, scratch):
     from pricemart.plans import runs
     from pricemart.plans.tables import located_gold_table
 
@@ -163,12 +231,19 @@ def test_rewritten_location_is_emptied(spark):
             "surface_reelle_bati string, code_departement string, ingest_id string, file_year int",
         )
     )
-    asked = spark.createDataFrame([("x/y", A, "40", 2024), ("", A, "40", 2024)], "gold_prefix string, ingest_id string, dep string, annee int")
-    table = located_gold_table(layers.new_warehouse(spark, "t_located"))
-    runs.write_located_gold(spark, sale, asked, table)
-    assert {r.gold_prefix for r in runs.read_located_gold(spark, table).collect()} == {"x/y", ""}
+    prefixes = ("x/y", "x/y/", "x//y", "é: %41", "..", "")
+    asked = spark.createDataFrame([(p, A, "40", 2024) for p in prefixes], "gold_prefix string, ingest_id string, dep string, annee int")
+    table = located_gold_table(layers.new_warehouse(spark, "t_located"), f"{scratch}/gold")
+    for _ in range(2):
+        runs.write_located_gold(spark, sale, asked, table)
+        assert sorted(r.gold_prefix for r in runs.read_located_gold(spark, table).collect()) == sorted(prefixes)
+    # Each location is a plain Parquet dataset.
+    for prefix in ("x/y", "é: %41"):
+        (row,) = spark.read.parquet(f"{scratch}/gold/{prefix}").collect()
+        assert (row.ingest_id, row.annee, row.dep, row.prix_m2_median) == (A, 2024, 40, 2000.0)
     runs.write_located_gold(spark, sale.where(F.lit(False)), asked.where("gold_prefix = ''"), table)
-    assert [r.gold_prefix for r in runs.read_located_gold(spark, table).collect()] == ["x/y"]
+    assert "" not in {r.gold_prefix for r in runs.read_located_gold(spark, table).collect()}
+    assert spark.read.parquet(f"{scratch}/gold/x/y").count() == 1
 
 
 def test_serving_schema_evolution(spark, tiny):
