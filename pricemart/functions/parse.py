@@ -7,6 +7,8 @@ becomes NULL instead of a silently different number or date.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,3 +55,8 @@ def strip_ws(c: str | Column) -> Column:
 def is_padded(c: str | Column) -> Column:
     """True when the text has leading or trailing white space."""
     return _col(c).rlike(EDGE_SPACE_PATTERN)
+
+
+def row_hash(columns: Sequence[str], seed: int) -> Column:
+    """A 64-bit hash of a row's values that also tells which of them are NULL."""
+    return F.xxhash64(*[part for c in columns for part in (F.col(c), F.col(c).isNull())], F.lit(seed))

@@ -13,8 +13,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemart.operators import analyses, audits, comparables, gold, models, sales, silver, views
-from pricemart.plans import bronze, dashboards, layers, runs
+from pricemart.operators import analyses, audits, comparables, gold, models, sales, silver, summaries, views, whole_sales
+from pricemart.plans import bronze, dashboards, history, layers, runs
 from pricemart.plans.tables import ScopedTable
 from pricemart.schemas import SERVING_COLUMNS
 from pricemart.session import materialize, new_work_dir
@@ -349,6 +349,34 @@ def market_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.market_cube(valid_rows(spark, data_dir))
 
 
+def slice_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price quartiles of the sales behind each saved dashboard filter, from stored monthly summaries."""
+    stored = materialize(summaries.price_summaries(valid_rows(spark, data_dir)), "price_summaries")
+    return summaries.slice_quartiles(stored, tables.market_slices(spark, data_dir))
+
+
+def ingest_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated sales shared by, and new between, any two ingests of a department."""
+    return summaries.ingest_overlap(materialize(summaries.ingest_summaries(tables.sale_lines(spark, data_dir)), "ingest_summaries"))
+
+
+def whole_sale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price per m² of whole sales, over the total area of their built lots."""
+    return whole_sales.whole_sale_prices(tables.sale_lines(spark, data_dir))
+
+
+def sale_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published date and price of each sale, with the ingests between which it held."""
+    table = history.history_table(layers.new_warehouse(spark, "history"))
+    history.extend_history(spark, table, tables.sale_lines(spark, data_dir))
+    return history.read_history(spark, table)
+
+
+def price_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median price per m² on a map grid at three zoom levels."""
+    return comparables.price_map(tables.sale_lines(spark, data_dir))
+
+
 def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every located sale against the median of its five nearest comparable earlier sales."""
     return comparables.comparable_sales(tables.sale_lines(spark, data_dir))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pricemart.functions.joins import broadcast_if_small, null_safe_join
 from pricemart.functions.quantiles import nearest_rank_quantiles, weighted_quantiles
 from pricemart.operators.views import latest_per_scope
+from pricemart.schemas import MONTH_VIEW_COLUMNS
 from pricemart.session import materialize
 
 SPIKE_THRESHOLD = 0.1
@@ -66,7 +67,12 @@ def top_price_communes(year_current: DataFrame, n: int = TOP_N) -> DataFrame:
 
 
 def slice_market(current_month: DataFrame, slices: DataFrame) -> DataFrame:
-    """Monthly rows matching each saved filter on communes, property types and years.
+    """Monthly rows matching each saved filter on communes, property types and years."""
+    return match_slices(current_month.select(*MONTH_VIEW_COLUMNS), slices)
+
+
+def match_slices(rows: DataFrame, slices: DataFrame) -> DataFrame:
+    """``rows`` (with ``code_commune``, ``type_local`` and ``annee``) under the ``slice_id`` of each saved filter they match.
 
     A NULL list means no condition on that field; an empty list matches
     nothing; matching is exact (case and spaces matter). Each slice is joined
@@ -81,20 +87,8 @@ def slice_market(current_month: DataFrame, slices: DataFrame) -> DataFrame:
         F.array_distinct("types").alias("types"),
         F.array_distinct("years").alias("years"),
     )
-    cols = [
-        "dep",
-        "ingest_id",
-        "code_commune",
-        "nom_commune",
-        "annee",
-        "mois",
-        "type_local",
-        "nb_ventes",
-        "prix_m2_median",
-        "prix_m2_p25",
-        "prix_m2_p75",
-    ]
-    rows = materialize(current_month.select(*cols), "current_months")
+    cols = rows.columns
+    rows = materialize(rows, "sliced_rows")
     every_year = rows.agg(F.collect_set("annee").alias("every_year"))
 
     def other_lists_match(check_types: bool, check_years: bool) -> F.Column:

@@ -589,9 +589,10 @@ GROUP BY GROUPING SETS (
     (dep, code_commune), (dep, code_commune, annee), (dep, code_commune, type_local), (dep, code_commune, annee, type_local)
 )"""
 
-COMPARABLE_SALES = f"""
+# Located sale lines with a plausible price, each sale under its latest ingest.
+_SUBJECT = f"""
 WITH typed AS (
-    SELECT DISTINCT ON (ingest_id, file_year, line_no) ingest_id, file_year, line_no, id_mutation, type_local, {_ISO} AS sold,
+    SELECT DISTINCT ON (ingest_id, file_year, line_no) ingest_id, file_year, line_no, id_mutation, type_local, longitude, latitude, {_ISO} AS sold,
            CASE WHEN {_DOT.format(c='valeur_fonciere')} THEN CAST(valeur_fonciere AS DOUBLE) END AS price,
            CASE WHEN {_DOT.format(c='surface_reelle_bati')} THEN CAST(surface_reelle_bati AS DOUBLE) END AS area,
            CASE WHEN {_DOT.format(c='longitude')} THEN CAST(longitude AS DOUBLE) END AS lon,
@@ -603,7 +604,9 @@ usable AS (
     WHERE sold IS NOT NULL AND area > 0 AND price / area > 200 AND price / area < 20000
       AND type_local IS NOT NULL AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
 ),
-subject AS (SELECT * FROM usable QUALIFY ingest_id = max(ingest_id) OVER (PARTITION BY id_mutation)),
+subject AS (SELECT * FROM usable QUALIFY ingest_id = max(ingest_id) OVER (PARTITION BY id_mutation))"""
+
+COMPARABLE_SALES = _SUBJECT + """,
 pair AS (
     SELECT s.ingest_id, s.file_year, s.line_no, c.id_mutation AS other, c.file_year AS fy, c.line_no AS ln, c.prix_m2,
            2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(s.lat - c.lat) / 2), 2)
@@ -647,7 +650,58 @@ req AS (
 )
 SELECT gold_prefix, m.* FROM monthly m JOIN req r ON m.ingest_id = r.ingest_id AND m.dep = r.dep AND m.annee = r.annee"""
 
+PRICE_MAP = _SUBJECT + """,
+member AS (
+    SELECT CAST(z AS INTEGER) AS zoom, type_local, prix_m2,
+           CAST(floor(CAST(longitude AS DECIMAL(30, 15)) * CAST(pow(10, z) AS INTEGER)) AS BIGINT) AS cell_x,
+           CAST(floor(CAST(latitude AS DECIMAL(30, 15)) * CAST(pow(10, z) AS INTEGER)) AS BIGINT) AS cell_y
+    FROM subject, range(3) t(z)
+)
+SELECT zoom, cell_x, cell_y, type_local, count(*) AS nb_ventes,
+       list_sort(list(prix_m2))[CAST(ceil(count(*) / 2) AS BIGINT)] AS prix_m2_median
+FROM member GROUP BY ALL"""
+
+# Dates, finite prices and areas above 0 of every line.
+_POSITIVE = f"""
+WITH line AS (
+    SELECT *, {_ISO} AS sold,
+           CASE WHEN {_DOT.format(c='valeur_fonciere')} AND CAST(valeur_fonciere AS DOUBLE) > 0 THEN CAST(valeur_fonciere AS DOUBLE) END AS price,
+           CASE WHEN {_DOT.format(c='surface_reelle_bati')} AND CAST(surface_reelle_bati AS DOUBLE) > 0 THEN CAST(surface_reelle_bati AS DOUBLE) END AS area
+    FROM (SELECT DISTINCT * EXCLUDE (line_no) FROM dvf_lines)
+)"""
+
+WHOLE_SALE_PRICES = _POSITIVE + """,
+sale AS (
+    SELECT id_mutation, ingest_id, min(sold) AS date_mutation, min(code_commune) AS code_commune,
+           CASE WHEN count(DISTINCT type_local) FILTER (WHERE area IS NOT NULL) = 1
+                 AND count(type_local) FILTER (WHERE area IS NOT NULL) = count(area)
+                THEN min(type_local) FILTER (WHERE area IS NOT NULL) END AS type_local,
+           count(area) AS n_lots, min(price) AS valeur_fonciere, sum(area) AS surface_totale
+    FROM (SELECT * FROM line QUALIFY ingest_id = max(ingest_id) OVER (PARTITION BY id_mutation))
+    GROUP BY ALL
+)
+SELECT id_mutation, ingest_id, date_mutation, code_commune, type_local, n_lots, valeur_fonciere, surface_totale,
+       valeur_fonciere / surface_totale AS prix_m2
+FROM sale
+WHERE date_mutation IS NOT NULL AND valeur_fonciere / surface_totale > 200 AND valeur_fonciere / surface_totale < 20000"""
+
+SALE_HISTORY = _POSITIVE + """,
+published AS (
+    SELECT id_mutation, ingest_id, min(sold) AS date_mutation, min(price) AS valeur_fonciere
+    FROM line GROUP BY ALL HAVING min(sold) IS NOT NULL AND min(price) IS NOT NULL
+),
+change AS (
+    SELECT * FROM published
+    QUALIFY (lag((date_mutation, valeur_fonciere)) OVER (PARTITION BY id_mutation ORDER BY ingest_id)) IS DISTINCT FROM (date_mutation, valeur_fonciere)
+)
+SELECT id_mutation, CAST(row_number() OVER sale AS INTEGER) AS version, date_mutation, valeur_fonciere,
+       ingest_id AS from_ingest, lead(ingest_id) OVER sale AS to_ingest
+FROM change WINDOW sale AS (PARTITION BY id_mutation ORDER BY ingest_id)"""
+
 _ALL = {
+    "price_map": PRICE_MAP,
+    "whole_sale_prices": WHOLE_SALE_PRICES,
+    "sale_history": SALE_HISTORY,
     "market_cube": MARKET_CUBE,
     "comparable_sales": COMPARABLE_SALES,
     "expire_superseded_scopes": EXPIRE_SUPERSEDED_SCOPES,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemart.functions.joins import broadcast_if_small, null_safe_join
+from pricemart.functions.parse import row_hash
 from pricemart.plans import layers
 from pricemart.schemas import GOLD_COLUMNS, SCOPE, SILVER_COLUMNS
 from pricemart.session import materialize
@@ -24,7 +25,7 @@ LAYERS = ("silver", "gold", "serving")
 def scope_digests(silver_rows: DataFrame) -> DataFrame:
     """A ``digest`` of each scope's rows: repeats count, their order doesn't."""
     wide = "decimal(38,0)"
-    sums = [F.sum(F.xxhash64(*SILVER_COLUMNS, F.lit(seed)).cast(wide)).cast("string") for seed in (1, 2)]
+    sums = [F.sum(row_hash(SILVER_COLUMNS, seed).cast(wide)).cast("string") for seed in (1, 2)]
     return silver_rows.groupBy(*SCOPE).agg(F.concat_ws("/", F.count("*").cast("string"), *sums).alias("digest"))
 
 
