@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricemart.llm.texts import map_texts, small_batches, texts_of
+from pricemart.llm.texts import map_texts, small_batches, texts_of, unused
 from pricemart.session import materialize
 
 WHITE = b" \t\n\x0b\x0c\r"
@@ -186,7 +186,8 @@ def keep_good(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns."""
     verdicts = judge(references(docs, rules), rules)
     place = list(FIELDS).index("kept")
-    return map_texts(docs, lambda text: (verdicts(text)[place],), {"_kept": "boolean"}, keep_text=True).where("_kept").drop("_kept")
+    (good,) = unused(docs, "good")
+    return map_texts(docs, lambda text: (verdicts(text)[place],), {good: "boolean"}, keep_text=True).where(good).drop(good)
 
 
 def apply_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:

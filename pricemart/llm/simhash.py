@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.llm.components import components
-from pricemart.llm.texts import map_texts
+from pricemart.llm.texts import map_texts, unused
 from pricemart.session import materialize
 
 SEED = 42
@@ -131,6 +131,7 @@ def keep_one(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> Data
     """
     place = F.struct(F.col("doc_id").isNull().alias("anonymous"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"))
     found = _grouped(docs.select(place.alias("place"), "text"), shingle_words, max_bits)
-    others = found.where("place != first").select(F.col("place").alias("_other")).distinct()
-    kept = docs.withColumn("_place", place).join(others, F.col("_place") == F.col("_other"), "left_anti")
-    return kept.dropDuplicates(["_place"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    own, other = unused(docs, "own_place", "other_place")
+    others = found.where("place != first").select(F.col("place").alias(other)).distinct()
+    kept = docs.withColumn(own, place).join(others, F.col(own) == F.col(other), "left_anti")
+    return kept.dropDuplicates([own]).select(*[F.col(f"`{c}`") for c in docs.columns])
