@@ -14,9 +14,9 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ def pack(numbers: np.ndarray) -> bytes:
 
 def unpack(data: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
 
 
 @lru_cache(maxsize=2)
@@ -77,7 +77,7 @@ def _blocks(docs: DataFrame, n_groups: int) -> DataFrame:
             rank = np.empty_like(order)
             rank[order] = np.arange(len(order))
             words = words.take(pa.array(order))
-            group = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) % np.uint64(n_groups) if len(words) else np.array([], np.uint64)
+            group = np.array([xxhash.xxh32_intdigest(w) % n_groups for w in words.to_pylist()], np.int32)
             parts = []
             for g in np.unique(group):
                 own = np.flatnonzero(group == g)
@@ -140,12 +140,12 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
                 coded = {c["group"]: (unpack(c["lengths"]), unpack(c["ids"])) for c in row.column("coded")[0].as_py() or []}
-                parts = [(np.cumsum(unpack(p["places"])), *coded[p["group"]]) for p in row.column("parts")[0].as_py()]
-                place = np.concatenate([p[0] for p in parts] or [np.array([], np.int64)])
-                lengths, starts = np.zeros(len(place), np.int64), np.zeros(len(place), np.int64)
+                parts = [(np.cumsum(unpack(p["places"]), dtype=np.int32), *coded[p["group"]]) for p in row.column("parts")[0].as_py()]
+                place = np.concatenate([p[0] for p in parts] or [np.array([], np.int32)])
+                lengths, starts = np.zeros(len(place), np.int32), np.zeros(len(place), np.int32)
                 lengths[place] = np.concatenate([p[1] for p in parts] or [place])
                 starts[place] = np.cumsum(lengths[place]) - lengths[place]
-                ids = np.concatenate([p[2] for p in parts] or [place]).astype(np.int32)
+                ids = np.concatenate([p[2] for p in parts] or [place])
                 text = unpack(row.column("text")[0].as_py())
                 bounds = np.concatenate([[0], np.cumsum(row.column("n_words")[0].values.to_numpy(), dtype=np.int64)])
                 doc_ids = row.column("doc_ids")[0].values
@@ -165,26 +165,16 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
 def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:
     """``tokens`` (with column ``ids``) with the text of the ids in column ``decoded``, special tokens included.
 
-    Ids are joined with the vocabulary's pieces by number, and the pieces
-    with blanks. The vocabulary has a fixed size, so every task holds it whole.
+    Each id meets its piece in the vocabulary's table, by number, and blanks
+    join the pieces. The vocabulary has a fixed size, so the table is a constant.
     """
     vocab = load(vocabulary).get_vocab(with_added_tokens=True)
-    pieces: list[str | None] = [None] * (max(vocab.values()) + 1)
+    pieces = [""] * (max(vocab.values()) + 1)
     for piece, number in vocab.items():
         pieces[number] = piece
-    names = tokens.columns
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.array(pieces, pa.string())
-        for batch in batches:
-            for at in range(0, batch.num_rows, SLICE):
-                part = batch.slice(at, SLICE)
-                ids = part.column("ids")
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False))]).astype(np.int32)), table.take(ids.flatten()))
-                yield pa.RecordBatch.from_arrays([*part.columns, pc.binary_join(lists, " ")], names=[*names, "decoded"])
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema)
-    return tokens.mapInArrow(run, f"{schema}, decoded string")
+    # No piece holds a line end, so the table is passed on as one text.
+    table = F.split(F.lit("\n".join(pieces)), "\n")
+    return tokens.withColumn("decoded", F.array_join(F.transform("ids", lambda i: F.get(table, i)), " "))
 
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
