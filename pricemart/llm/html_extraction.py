@@ -2,18 +2,24 @@
 
 A page becomes a stream of tags and text slots, in which neighbouring equal
 groups fold into one repeated group. The streams of a host are aligned one
-after another: what only some pages have becomes optional, and text that
-differs becomes a slot. The result is a regular expression without unions. A
-text slot that always holds the same words is part of the template.
+after another: what only some pages have becomes an optional, repeated group
+between the items that all have, and text that differs becomes an open slot.
+The result is a regular expression without unions.
+
+Where a page marks its article, the whole article is its text. Elsewhere the
+text runs from the first to the last open slot: what always stands before or
+after is the site's frame, and what always stands between, such as a
+subheading, belongs to the text.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from difflib import SequenceMatcher
 from functools import lru_cache
 from html import unescape
 
@@ -34,11 +40,25 @@ ASIDE = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "header"}
 NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 # Whole names, also ones put together from these words, such as cookie-notice; has-sidebar tells of a sidebar elsewhere.
 _SIDE = r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|menu|navbar|navigation|breadcrumbs?|sidebar|comments?|related|share|social|newsletter|subscribe)"
-NAMED = re.compile(rf"{_SIDE}(?:[-_]+(?:{_SIDE}|area|bar|block|box|buttons?|form|links?|list|posts?|section|widget|\d+))*", re.IGNORECASE)
+_COMMENTS = r"(?:(?!(?:has|no|with|without|show|hide)[-_])[a-z]+[-_]+)+comments?"  # such as reader-comments
+NAMED = re.compile(rf"(?:{_SIDE}|{_COMMENTS})(?:[-_]+(?:{_SIDE}|area|bar|block|box|buttons?|form|links?|list|posts?|section|widget|\d+))*", re.IGNORECASE)
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+# Tags that HTML allows to stay open: a new tag of the first set ends an open one of the second, unless one of the third lies between.
+BLOCKS = {"address", "article", "aside", "blockquote", "center", "details", "dialog", "dd", "div", "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
+CELLS = {"td", "th", "caption"}
+LEFT_OPEN = [
+    (BLOCKS, {"p"}, BLOCKS - {"p"} | CELLS | {"button"}),
+    ({"li"}, {"li"}, BLOCKS - {"li", "address", "div", "p"} | CELLS),
+    ({"dt", "dd"}, {"dt", "dd"}, BLOCKS - {"dt", "dd", "address", "div", "p"} | CELLS),
+    (CELLS, CELLS, {"table"}),
+    ({"tr", "tbody", "tfoot"}, {"tr"}, {"table"}),
+]
+ENDED_BY = {name: [(old, bounds) for new, old, bounds in LEFT_OPEN if name in new] for name in set().union(*(new for new, _, _ in LEFT_OPEN))}
+TABLE = {"table", "thead", "tbody", "tfoot", "tr", *CELLS}
 GROUP = 12  # longest repeated group, in items
-STEADY = 3  # pages that must agree before a text counts as the template's
+STEADY = 3  # pages that must agree before a text counts as the site's frame
+PARTS = 32  # groups in which the wrappers of a host's tasks are joined first
 
 
 @dataclass
@@ -66,18 +86,65 @@ def beside(attributes: str) -> bool:
     return any(NAMED.fullmatch(name) for found in NAMES.finditer(attributes) for name in "".join(filter(None, found.groups())).split())
 
 
-def read(html: str) -> Page:
-    """Parse a page, whole or broken; an unclosed region ends with the page.
+class Regions:
+    """Open tags of a page, and the region that the innermost one lies in.
 
     Regions are ``main``, ``body``, ``aside``, and ``named`` for what only its
     class sets apart: an article in there still opens the main region.
     """
-    page, region, outer, text, at = Page(), "body", [], [], 0
+
+    def __init__(self) -> None:
+        self.open: list[tuple[str, str]] = []
+        self.count: Counter[str] = Counter()
+
+    @property
+    def region(self) -> str:
+        return self.open[-1][1] if self.open else "body"
+
+    def end(self, names: set[str], bounds: set[str]) -> None:
+        """Close the innermost tag of ``names`` and all within it, unless one of ``bounds`` is met first."""
+        if not any(self.count[name] for name in names):
+            return
+        for at in range(len(self.open) - 1, -1, -1):
+            name = self.open[at][0]
+            if name in names:
+                self.count.subtract(name for name, _ in self.open[at:])
+                del self.open[at:]
+                return
+            if name in bounds:
+                return
+
+    def start(self, name: str, attributes: str) -> None:
+        for old, bounds in ENDED_BY.get(name, ()):
+            self.end(old, bounds)
+        if name in VOID:
+            return
+        region = self.region
+        if region != "aside":
+            # A header inside the article holds its title.
+            if name in ASIDE and not (name == "header" and region == "main"):
+                region = "aside"
+            elif name in MAIN:
+                region = "main"
+            elif region != "named" and name not in ("html", "body") and beside(attributes):
+                region = "aside" if region == "main" else "named"
+        self.open.append((name, region))
+        self.count[name] += 1
+
+    def stop(self, name: str) -> None:
+        # A stray end tag inside an article or a table cell doesn't end what lies around it.
+        self.end({name}, MAIN if name in TABLE else MAIN | CELLS)
+
+
+def read(html: str) -> Page:
+    """Parse a page, whole or broken; an unclosed region ends where HTML ends it, at the latest with the page."""
+    page, regions, text, at = Page(), Regions(), [], 0
 
     def close() -> None:
         words = " ".join(unescape("".join(text)).split())
         text.clear()
         if words:
+            region = regions.region
             page.blocks.append([len(page.items), region, words])
             page.add(f"#{region}")
 
@@ -88,25 +155,11 @@ def read(html: str) -> Page:
         if not name or name in INLINE:
             continue
         close()
-        ends = token[2] == "/"
-        if outer and name == outer[-1][0]:
-            outer[-1][1] += -1 if ends else 1
-            if not outer[-1][1]:
-                region = outer.pop()[2]
-        elif not ends and name not in VOID and region != "aside":
-            # A header inside the article holds its title.
-            if name in ASIDE and not (name == "header" and region == "main"):
-                inner = "aside"
-            elif name in MAIN:
-                inner = "main"
-            elif region != "named" and name not in ("html", "body") and beside(token[4]):
-                inner = "aside" if region == "main" else "named"
-            else:
-                inner = ""
-            if inner:
-                outer.append([name, 1, region])
-                region = inner
-        page.add("/" * ends + name)
+        if token[2]:
+            regions.stop(name)
+        else:
+            regions.start(name, token[4])
+        page.add(token[2] + name)
     text.append(html[at:])
     close()
     return page
@@ -116,21 +169,52 @@ def digest(text: str) -> str:
     return xxhash.xxh3_128_hexdigest(text)
 
 
-@lru_cache(maxsize=4096)
-def align(left: tuple[str, ...], right: tuple[str, ...]) -> list[tuple[int | None, int | None]]:
-    """Places of both streams side by side; None where only the other one has an item."""
-    made: list[tuple[int | None, int | None]] = []
-    for kind, a, b, c, d in SequenceMatcher(None, left, right, autojunk=False).get_opcodes():
-        made += list(zip(range(a, b), range(c, d), strict=True)) if kind == "equal" else [(i, None) for i in range(a, b)] + [(None, j) for j in range(c, d)]
-    return made
+def align(left: list[str], right: list[str]) -> Iterator[tuple[int, int]]:
+    """Places of the items that both streams have, in order.
+
+    Where they differ, the stream with the shorter way to the other's item
+    skips ahead to it, so the time grows with the length and not its square.
+    """
+    places: tuple[dict[str, list[int]], ...] = (defaultdict(list), defaultdict(list))
+    for stream, found in zip((left, right), places, strict=True):
+        for at, item in enumerate(stream):
+            found[item].append(at)
+
+    def ahead(side: int, item: str, at: int) -> int | None:
+        found = places[side].get(item, [])
+        k = bisect_left(found, at)
+        return found[k] if k < len(found) else None
+
+    i = j = 0
+    while i < len(left) and j < len(right):
+        if left[i] == right[j]:
+            yield i, j
+            i, j = i + 1, j + 1
+            continue
+        in_left, in_right = ahead(0, right[j], i), ahead(1, left[i], j)
+        if in_right is None:
+            i += 1
+        elif in_left is None:
+            j += 1
+        elif in_right - j <= in_left - i:
+            j = in_right
+        else:
+            i = in_left
 
 
 @dataclass
 class Wrapper:
-    """Items of a host's pages in order; ``optional`` ones are missing somewhere; ``texts`` holds the digest of each slot's one text, or None; ``pages`` those of up to ``STEADY`` different pages."""
+    """Regular expression over the pages of a host.
+
+    ``items`` are those that every page has, in order. ``groups`` holds, before
+    each of them and after the last, the kinds of items that only some pages
+    have there, any number of times. ``texts`` holds the digest of each slot's
+    one text, or None for an open slot; ``pages`` those of up to ``STEADY``
+    different pages.
+    """
 
     items: list[str]
-    optional: list[bool]
+    groups: list[list[str]]
     texts: list[str | None]
     pages: list[str]
 
@@ -139,22 +223,26 @@ class Wrapper:
         texts: dict[int, str | None] = {}
         for item, _, text in page.blocks:
             texts[item] = digest(text) if item not in texts else None
-        return Wrapper(page.items, [False] * len(page.items), [texts.get(i) for i in range(len(page.items))], [digest("\n".join(text for _, _, text in page.blocks))])
+        size = len(page.items)
+        return Wrapper(page.items, [[] for _ in range(size + 1)], [texts.get(i) for i in range(size)], [digest("\n".join(text for _, _, text in page.blocks))])
 
     def merge(self, other: Wrapper) -> Wrapper:
         merged = Wrapper([], [], [], sorted({*self.pages, *other.pages})[:STEADY])
-        for i, j in align(tuple(self.items), tuple(other.items)):
-            side, k = (self, i) if i is not None else (other, j)
-            merged.items.append(side.items[k])
-            merged.optional.append(i is None or j is None or self.optional[i] or other.optional[j])
-            merged.texts.append(side.texts[k] if i is None or j is None or self.texts[i] == other.texts[j] else None)
+        a = b = 0
+        for i, j in [*align(self.items, other.items), (len(self.items), len(other.items))]:
+            some = {*self.items[a:i], *other.items[b:j]}.union(*self.groups[a : i + 1], *other.groups[b : j + 1])
+            merged.groups.append(sorted(some))
+            if i < len(self.items):
+                merged.items.append(self.items[i])
+                merged.texts.append(self.texts[i] if self.texts[i] == other.texts[j] else None)
+            a, b = i + 1, j + 1
         return merged
 
-    def template(self, page: Page) -> set[int]:
-        """Items of the page whose text is the template's."""
+    def fixed(self, page: Page) -> set[int]:
+        """Items of the page whose text is the same on all pages."""
         if len(self.pages) < STEADY:
             return set()
-        return {j for i, j in align(tuple(self.items), tuple(page.items)) if i is not None and j is not None and self.texts[i] is not None and not self.optional[i]}
+        return {j for i, j in align(self.items, page.items) if self.texts[i] is not None}
 
 
 @lru_cache(maxsize=1024)
@@ -163,21 +251,25 @@ def load(text: str | None) -> Wrapper | None:
 
 
 def main_text(page: Page, wrapper: Wrapper | None) -> str:
-    """Texts in the slots that the wrapper leaves open: the article's, or, on a page without one, those outside menus and the like.
+    """The article; on a page that marks none, the free text from the first to the last open slot of its host's wrapper.
 
-    An article that is the same on all pages is a copied one, and stays.
+    Pages that are all the same have no open slot, and keep their whole free text.
     """
-    template = wrapper.template(page) if wrapper else set()
-    article = [(item, text) for item, region, text in page.blocks if region == "main"]
-    found = article or [(item, text) for item, region, text in page.blocks if region == "body"]
-    return " ".join([text for item, text in found if item not in template] or [text for _, text in article])
+    article = [text for _, region, text in page.blocks if region == "main"]
+    if article:
+        return " ".join(article)
+    free = [(item, text) for item, region, text in page.blocks if region == "body"]
+    fixed = wrapper.fixed(page) if wrapper else set()
+    open_slots = [k for k, (item, _) in enumerate(free) if item not in fixed] or [0, len(free)]
+    return " ".join(text for _, text in free[open_slots[0] : open_slots[-1] + 1])
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
     """One wrapper for each ``host`` of ``pages`` (``host``, ``html``), as JSON.
 
     Every task aligns its own pages first, so a host of any size sends few
-    short streams on, and equal ones count once.
+    short streams on, and equal ones count once. These are joined in two
+    steps, so that no task gets all of a large host.
     """
 
     def dump(found: dict[str, Wrapper]) -> pa.RecordBatch:
@@ -203,7 +295,8 @@ def wrappers(pages: DataFrame) -> DataFrame:
         yield dump(found)
 
     schema = "host string, wrapper string"
-    return pages.select("host", "html").mapInArrow(infer, schema).distinct().groupBy("host").applyInArrow(join, schema)
+    parts = pages.select("host", "html").mapInArrow(infer, schema).distinct()
+    return parts.groupBy("host", F.pmod(F.hash("wrapper"), F.lit(PARTS))).applyInArrow(join, schema).groupBy("host").applyInArrow(join, schema)
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 import zlib
 from itertools import combinations
 
@@ -150,15 +151,48 @@ def test_article_text_without_its_surroundings(spark):
     assert {r["page_id"]: r["text"] for r in html_extraction.extract(pages).collect()} == {1: "A & B one two three", 2: "", 3: "", 4: "free text"}
 
 
+def test_open_tags_and_comments_in_articles():
+    # Made-up pages: tags that HTML allows to stay open, stray end tags, comments under different names.
+    text = lambda html: html_extraction.main_text(html_extraction.read(html), None)
+    assert text("<article><p class='ad'>Buy<p>Real text</article>") == "Real text"
+    assert text("<article><ul><li class='ad'>Buy<li>One<ul><li>Two</ul></ul>Three</article>") == "One Two Three"
+    assert text("<article><table><tr><td class=ad>Buy<td>One<tr><td>Two</table>Three</article><p>End") == "One Two Three"
+    assert text("<div><article>One</div><p>Two</article>Three") == "One Two"
+    assert text("<div><nav>Menu</div><p>Free") == "Free"
+    for name in ("post-comments", "user-comments", "reader-comments", "comments", "comment-list"):
+        assert text(f"<article>One<div class='{name}'>nice <p>read</div>Two</article>") == "One Two"
+    assert text("<div class='no-comments'>Free</div>") == "Free"
+
+
+def test_long_pages_align_fast_and_wrappers_stay_small():
+    rng = np.random.default_rng(4)
+    blocks = ["<p>a{}</p>", "<h2>b{}</h2>", "<ul><li>c{}</ul>", "<div>d{}</div>"]
+    page = lambda n: html_extraction.Wrapper.of(html_extraction.read("<main>" + "".join(blocks[k].format(i) for i, k in enumerate(rng.integers(0, 4, n))) + "</main>"))
+    start = time.monotonic()
+    page(20_000).merge(page(20_000))
+    assert time.monotonic() - start < 30
+    pages = [page(100) for _ in range(50)]
+    wrapper = pages[0]
+    for other in pages[1:]:
+        wrapper = wrapper.merge(other)
+    assert len(wrapper.items) < 400 and sum(map(len, wrapper.groups)) < 2000
+    # Written out with one letter for each kind of item, the wrapper matches every page.
+    letters = {item: chr(0x4E00 + k) for k, item in enumerate(sorted({item for own in pages for item in own.items}))}
+    some = [f"[{''.join(letters[item] for item in group)}]*" if group else "" for group in wrapper.groups]
+    expression = re.compile("".join(group + letters[item] for group, item in zip(some, wrapper.items)) + some[-1])
+    assert all(expression.fullmatch("".join(letters[item] for item in own.items)) for own in pages)
+
+
 def test_text_of_pages_by_their_host(spark):
-    # Made-up pages: classes that only tell of a sidebar, a fixed line in every article, equal openings, copies of one page.
+    # Made-up pages: classes that only tell of a sidebar, a subheading in every article, equal openings, copies of one page.
     opening = "The same long introduction opens every text of this site. " * 3
     html = {f"https://class.example/{name}": f"<div class='{name}'><article>Text</article></div>" for name in ("layout has-sidebar", "no-comments", "sidebar")}
-    html |= {f"https://fixed.example/{i}": f"<article><h4>Read more on our site</h4><p>Text {i}</p></article>" for i in range(4)}
+    html |= {f"https://fixed.example/{i}": f"<article><h4>Ingredients</h4><p>Text {i}</p></article>" for i in range(4)}
+    html |= {f"https://free.example/{i}": f"<div>Imprint</div><h1>Title {i}</h1><h4>Ingredients</h4><p>Text {i}</p><div>End</div>" for i in range(4)}
     html |= {f"https://opening.example/{i}": f"<div>Imprint</div><p>{opening}Text {i}</p>" for i in range(4)}
     html |= {f"https://copies.example/{i}": "<div>Head</div><p>Text</p>" for i in range(4)}
     pages = spark.createDataFrame([(i, *page) for i, page in enumerate(html.items())], "page_id long, url string, html string").repartition(3)
-    want = {"class": "Text", "fixed": "Text {}", "opening": opening + "Text {}", "copies": "Head Text"}
+    want = {"class": "Text", "fixed": "Ingredients Text {}", "free": "Title {0} Ingredients Text {0}", "opening": opening + "Text {}", "copies": "Head Text"}
     for row in html_extraction.extract(pages).collect():
         site, _, name = row["url"].removeprefix("https://").partition(".example/")
         assert row["text"] == want[site].format(name)
