@@ -1,8 +1,9 @@
 """Shuffled training shards by a two-pass external shuffle, in DataFrame functions only.
 
 The first pass scatters the rows by seeded hashes into buckets that fit in
-memory. The second shuffles each bucket (Spark's ``shuffle`` is a Fisher-Yates
-shuffle) and writes it to its shard.
+memory, each a shuffle partition of its own. The second shuffles each bucket
+(Spark's ``shuffle`` is a Fisher-Yates shuffle) and writes it to its shard. The
+rows and the seed alone decide the order, whatever the cluster's settings.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricemart.session import new_work_dir
 
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 64 << 20
 
 
 def shard_of(doc_id: str, n_shards: int, seed: int) -> Column:
@@ -39,18 +40,26 @@ def write_shards(docs: DataFrame, path: str, n_shards: int, seed: int = 0, bucke
     the columns of ``docs`` under ``row``, and ``shard``, ``bucket`` and the
     row's ``place`` in its bucket; a shard is read bucket by bucket. Rows that
     are equal, or have a NULL id or text, are all kept; rows without an id
-    share one shard.
+    share one shard, and rows that agree in id and text one bucket.
+
+    A task holds one bucket of about ``bucket_bytes`` in memory. There are as
+    many shuffle partitions as buckets, so larger data want larger buckets.
     """
     total = docs.agg(F.sum(row_bytes("text"))).first()[0] or 0
     n_buckets = max(1, math.ceil(total / n_shards / bucket_bytes))
+    bucket = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed), F.lit("bucket")), F.lit(n_buckets))
     scattered = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-        shard_of("doc_id", n_shards, seed).alias("shard"),
-        F.pmod(F.xxhash64("doc_id", "text", F.lit(seed), F.lit("bucket")), F.lit(n_buckets)).cast("int").alias("bucket"),
+        (shard_of("doc_id", n_shards, seed) * n_buckets + bucket).cast("int").alias("part"),
     )
     # Sorted first, so that a repeated task shuffles the same sequence again.
-    buckets = scattered.groupBy("shard", "bucket").agg(F.shuffle(F.sort_array(F.collect_list("row")), F.lit(seed)).alias("rows"))
-    buckets.select("shard", "bucket", F.posexplode("rows").alias("place", "row")).write.partitionBy("shard").parquet(path)
+    buckets = (
+        scattered.repartitionById(n_shards * n_buckets, F.col("part"))
+        .groupBy("part")
+        .agg(F.shuffle(F.sort_array(F.collect_list("row")), F.lit(seed)).alias("rows"))
+    )
+    placed = buckets.select((F.col("part") % n_buckets).alias("bucket"), F.posexplode("rows").alias("place", "row"), F.floor(F.col("part") / n_buckets).cast("int").alias("shard"))
+    placed.write.partitionBy("shard").parquet(path)
     schema = f"bucket int, place int, row {docs.select(F.struct(*[F.col(f'`{c}`') for c in docs.columns])).schema[0].dataType.simpleString()}, shard int"
     return docs.sparkSession.read.schema(schema).parquet(path)
 

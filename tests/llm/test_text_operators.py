@@ -92,6 +92,25 @@ def test_shards_hold_every_row_once(odd_rows):
     assert all(r["grown_shard"] in (r["shard"], 8) for r in rows)
 
 
+def test_shard_order_depends_on_rows_and_seed_alone(spark, tiny, tmp_path):
+    docs = spark.read.parquet(os.path.join(tiny, "documents.parquet")).select("doc_id", "text")
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    slots = []
+    try:
+        for k, (partitions, seed) in enumerate([(3, 0), (11, 0), (3, 1)]):
+            spark.conf.set(setting, partitions)
+            written = sharding.write_shards(docs.repartition(partitions), str(tmp_path / str(k)), 4, seed, bucket_bytes=20_000)
+            assert written.select("shard", "bucket").distinct().count() > 8
+            # A task writes one bucket.
+            assert written.groupBy(F.input_file_name()).agg(F.countDistinct("bucket").alias("n")).where("n > 1").count() == 0
+            rows = sharding.with_slots(written.select("row.doc_id", "shard", "bucket", "place")).collect()
+            slots.append({r["doc_id"]: (r["shard"], r["slot"]) for r in rows})
+    finally:
+        spark.conf.set(setting, before)
+    assert slots[0] == slots[1] != slots[2]
+
+
 def test_repeated_passage_goes_and_its_first_copy_stays(spark, odd_rows):
     rng = np.random.default_rng(1)
     word = lambda n: " ".join("".join(rng.choice(list("abcdefgh"), 6)) for _ in range(n))
