@@ -550,13 +550,12 @@ def expire_superseded_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def downloads_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the downloaded files through bronze, silver and gold; return the serving table.
 
-    Records without a department have no bronze file but are sale lines too,
-    so silver reads the records of the downloads themselves.
+    Records without a department are sale lines too; bronze keeps them in files of their own.
     """
-    files = tables.raw_files(spark, data_dir)
-    _, failures = bronze.raw_to_bronze(spark, files, new_work_dir(spark, "bronze"))
+    root = new_work_dir(spark, "bronze")
+    _, failures = bronze.raw_to_bronze(spark, tables.raw_files(spark, data_dir), root, keep_unassigned=True)
     _report_failures(failures)
-    serving_t = _load_all_layers(spark, rawfiles.sale_lines(files), "downloads")[2]
+    serving_t = _load_all_layers(spark, bronze.sale_lines(spark, root), "downloads")[2]
     serving = layers.read_serving(spark, serving_t)
     views.print_counts(serving)
     return serving

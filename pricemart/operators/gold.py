@@ -16,6 +16,8 @@ handles any number of scopes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,18 +53,18 @@ def price_per_m2() -> F.Column:
 
 
 def valid_sales(
-    sales: DataFrame, low: float = PRICE_M2_LOW, high: float = PRICE_M2_HIGH
+    sales: DataFrame, low: float = PRICE_M2_LOW, high: float = PRICE_M2_HIGH, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Deduplicated sales with a usable price and area, inside ``low < prix_m2 < high``.
 
-    Adds ``prix_m2`` (unrounded price / area) and ``mois`` (month of the sale).
+    Adds ``prix_m2`` (unrounded price / area) and ``mois`` (month of the sale), and keeps the further columns in ``keep``.
     NaN prices fail the upper bound and are dropped.
     """
     with_price = sales.where(has_valid_measures(sales)).withColumn("prix_m2", price_per_m2())
     return (
         with_price.where((F.col("prix_m2") > F.lit(low)) & (F.col("prix_m2") < F.lit(high)) & ~F.isnan("prix_m2"))
         .withColumn("mois", F.month("date_mutation"))
-        .select(*VALID_COLUMNS)
+        .select(*VALID_COLUMNS, *keep)
     )
 
 
