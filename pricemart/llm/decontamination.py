@@ -28,6 +28,7 @@ LONG, SHORT = 4, 2  # steps in a passage for long and for short items
 SLICE = 128  # documents worked on at a time
 ITEMS = 5000  # benchmark items searched in one pass over the documents
 TERM_GROUPS = 16
+PAIRS = 4_000_000  # pairs of terms summed at a time
 
 # ASCII letters and digits stay, in lower case; other ASCII characters become blanks.
 PLAIN = bytes(ord(chr(b).lower()) if b > 127 or chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
@@ -37,15 +38,13 @@ PLAIN = bytes(ord(chr(b).lower()) if b > 127 or chr(b).isalnum() else 32 for b i
 class Limits:
     """``rank`` of the latent space; least ``cosine`` of a candidate; least share of an item's words
     that follow in order (``copied``), and the share that is enough when the whole answer does (``answered``);
-    items with fewer than ``min_words`` words count only where they stand whole. The latent space is fitted on
-    about ``fitted_documents`` documents, sampled by hash; every document is counted and searched."""
+    items with fewer than ``min_words`` words count only where they stand whole."""
 
     rank: int = 96
     cosine: float = 0.6
     copied: float = 0.8
     answered: float = 0.6
     min_words: int = 8
-    fitted_documents: int = 20_000
 
 
 LETTER = re.compile(f"([{UNSPACED}])")
@@ -93,40 +92,60 @@ def step_sums(ids: np.ndarray, counts: np.ndarray, vectors: np.ndarray) -> tuple
     return sums, first, step
 
 
+def term_pairs(ids: np.ndarray, counts: np.ndarray, n_terms: int) -> np.ndarray:
+    """Each two terms that stand in the same step of a text, as one number."""
+    begins = np.repeat(np.cumsum(counts) - counts, counts)
+    known = np.flatnonzero(ids >= 0)
+    step = (begins + (np.arange(len(ids)) - begins) // STEP)[known]
+    terms = ids[known].astype(np.int64)
+    together = [np.flatnonzero(step[apart:] == step[:-apart]) for apart in range(1, STEP)]
+    return np.concatenate([terms[at] * n_terms + terms[at + apart] for apart, at in enumerate(together, 1)])
+
+
+def add_image(image: np.ndarray, pairs: list[np.ndarray], random: np.ndarray) -> None:
+    """Add to ``image`` the symmetric matrix of pair counts times ``random``."""
+    different, n = np.unique(np.concatenate(pairs), return_counts=True)
+    for at in range(0, len(different), 1 << 16):
+        one, other = np.divmod(different[at : at + (1 << 16)], len(random))
+        times = n[at : at + (1 << 16), None].astype(np.float32)
+        for row, column in ((one, other), (other, one)):
+            order = np.argsort(row, kind="stable")
+            opens = np.flatnonzero(np.diff(row[order], prepend=-1))
+            image[row[order][opens]] += np.add.reduceat(random[column[order]] * times[order], opens, axis=0)
+
+
 def latent_space(docs: DataFrame, terms: pa.Array, limits: Limits) -> np.ndarray:
     """For each term its inverse document frequency times its place in the latent space.
 
-    One pass: tasks count the documents of each term and, with ``C`` the term
-    counts of the sampled documents' passages and ``R`` a random matrix, sum
-    ``C' C R``. Scaled by the frequencies this is the TF-IDF Gram matrix times
-    a random matrix, from which the Nystrom method gives the leading singular
-    vectors.
+    One pass over all documents: tasks count the documents of each term and,
+    with ``C`` the term counts of the documents' steps and ``R`` a random
+    matrix, sum ``C' C R``. Few terms stand together, so their pairs are
+    counted before ``R`` comes in. Scaled by the frequencies this is the TF-IDF
+    Gram matrix times a random matrix, from which the Nystrom method gives the
+    leading singular vectors.
     """
     rank = min(limits.rank, len(terms))
-    share = min(1.0, limits.fitted_documents / max(1, small_batches(docs).count()))
-    docs = docs.select("text", (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * share)).alias("fitted"))
     random = np.random.default_rng(0).standard_normal((len(terms), rank + 8)).astype(np.float32)
     groups = np.arange(len(terms)) % TERM_GROUPS
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(terms), random.shape[1] + 2))
+        words_of, pairs = np.zeros(len(terms)), []
         for batch in batches:
-            chosen = batch.column("fitted").to_numpy(zero_copy_only=False)
-            for at, ids, counts in term_rows(batch.column("text"), terms):
+            for _, ids, counts in term_rows(batch.column("text"), terms):
                 known = np.flatnonzero(ids >= 0)
                 held = np.zeros((len(counts), len(terms)), bool)
                 held[np.repeat(np.arange(len(counts)), counts)[known], ids[known]] = True
                 sums[:, 0] += held.sum(axis=0)
                 sums[:, 1] += len(counts)
-                own = chosen[at : at + len(counts)]
-                ids, counts = ids[np.repeat(own, counts)], counts[own]
-                known = np.flatnonzero(ids >= 0)
-                if not len(known):
-                    continue
-                steps, _, step = step_sums(ids, counts, random)
-                known = known[np.argsort(ids[known], kind="stable")]
-                opens = np.flatnonzero(np.diff(ids[known], prepend=-1))
-                sums[ids[known][opens], 2:] += np.add.reduceat(steps[step[known]], opens, axis=0)
+                words_of += np.bincount(ids[known], minlength=len(terms))
+                pairs.append(term_pairs(ids, counts, len(terms)))
+                if sum(map(len, pairs)) > PAIRS:
+                    add_image(sums[:, 2:], pairs, random)
+                    pairs = []
+        if pairs:
+            add_image(sums[:, 2:], pairs, random)
+        sums[:, 2:] += words_of[:, None] * random
         yield pa.RecordBatch.from_arrays([pa.array(range(TERM_GROUPS), pa.int32()), pa.array([sums[groups == g].astype(np.float32).tobytes() for g in range(TERM_GROUPS)], pa.binary())], names=["part", "sums"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +158,7 @@ def latent_space(docs: DataFrame, terms: pa.Array, limits: Limits) -> np.ndarray
 
     sums = np.zeros((len(terms), random.shape[1] + 2))
     schema = "part int, sums binary"
-    for row in docs.mapInArrow(sketch, schema).groupBy("part").applyInArrow(add, schema).collect():
+    for row in small_batches(docs).select("text").mapInArrow(sketch, schema).groupBy("part").applyInArrow(add, schema).collect():
         sums[groups == row["part"]] = np.frombuffer(row["sums"]).reshape(-1, sums.shape[1])
     idf = np.log1p((1 + sums[:, 1]) / (1 + sums[:, 0]))
     test, image = random / idf[:, None], sums[:, 2:] * idf[:, None]

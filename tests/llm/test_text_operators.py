@@ -7,6 +7,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -138,6 +139,19 @@ def test_passages_without_sentence_ends_or_blanks_are_found(spark):
     assert {r["doc_id"] for r in found} == set(range(1, 40, 2)) and all(r["first_doc_id"] == r["doc_id"] - 1 for r in found)
 
 
+def test_latent_space_comes_from_all_documents(spark):
+    # Made-up texts, each in very many documents.
+    names = [f"t{i}" for i in range(10)]
+    texts = [" ".join(names[(i * k + k) % 10] for k in range(1, 4 + i % 5)) for i in range(12)]
+    docs = spark.range(60_000).select(F.element_at(F.array(*[F.lit(t) for t in texts]), (F.col("id") % 12 + 1).cast("int")).alias("text"))
+    got = decontamination.latent_space(docs, pa.array(names, pa.large_string()), decontamination.Limits(rank=3))
+    counts = np.array([[t.split().count(n) for n in names] for t in texts], float)
+    idf = np.log1p((1 + 60_000) / (1 + 5_000 * (counts > 0).sum(axis=0)))
+    want = np.linalg.eigh((counts * idf).T @ (counts * idf))[1][:, -3:]
+    basis = got / idf[:, None]
+    assert np.abs(basis @ basis.T - want @ want.T).max() < 1e-3
+
+
 def test_leaks_are_the_documents_that_hold_an_item(spark, tiny):
     docs, items = (spark.read.parquet(os.path.join(tiny, f"{name}.parquet")) for name in ("documents", "benchmark"))
     plain = lambda text: b" %s " % b" ".join(decontamination.words(text))
